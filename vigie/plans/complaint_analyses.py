@@ -195,13 +195,17 @@ def closure_delay_by_reason(history: DataFrame) -> DataFrame:
     cumulative = F.sum("n").over(
         Window.partitionBy("code_motif").orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranked = histogram.withColumn("at_or_below", cumulative).join(summary, "code_motif", "left")
+    # Each code's total rides along the histogram as a window count, so the
+    # NULL code (unmatched pieces) needs no join on a NULL key.
+    total = F.sum("n").over(Window.partitionBy("code_motif"))
+    ranked = histogram.select("code_motif", "delay", cumulative.alias("at_or_below"), total.alias("total"))
     median = (
-        ranked.where(F.col("at_or_below") * 2 >= F.col("complaints"))
+        ranked.where(F.col("at_or_below") * 2 >= F.col("total"))
         .groupBy("code_motif")
         .agg(F.min("delay").cast("int").alias("median_days"))
     )
-    return summary.join(median, "code_motif", "left").select("code_motif", "complaints", "median_days", "avg_days")
+    joined = summary.join(median, summary["code_motif"].eqNullSafe(median["code_motif"]), "left")
+    return joined.select(summary["code_motif"], "complaints", "median_days", "avg_days")
 
 
 # Reasons a complaint row is set aside, in report order.
