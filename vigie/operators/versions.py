@@ -17,6 +17,7 @@ def current_rows(
     key: str,
     version: str = LOAD_DATE,
     keep_null_keys: bool = True,
+    spread_column: str | None = None,
 ) -> DataFrame:
     """Rows carrying the greatest ``version`` of their ``key``.
 
@@ -29,6 +30,11 @@ def current_rows(
     except NULL: NULL-key rows get a hash of the whole row as an extra
     partition value, which spreads them over many tasks without changing the
     result, since they never compare with each other.
+
+    With ``spread_column``, that extra partition value is kept under this name
+    (NULL for every non-NULL key). The output stays hash-partitioned by (key,
+    spread), so a following aggregation grouped by both, plus anything else,
+    needs no further shuffle.
     """
     k = F.col(key)
     if not keep_null_keys:
@@ -36,8 +42,12 @@ def current_rows(
         spread = F.lit(None).cast("long")
     else:
         spread = F.when(k.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)))
-    latest = F.max(F.col(version)).over(Window.partitionBy(k, spread))
+    spread = spread.cast("long")
+    name = spread_column or "__spread"
+    df = df.withColumn(name, spread)
+    latest = F.max(F.col(version)).over(Window.partitionBy(k, F.col(name)))
     keep = F.col(version) == F.col("__latest")
     if keep_null_keys:
         keep = k.isNull() | keep
-    return df.withColumn("__latest", latest).where(keep).drop("__latest")
+    out = df.withColumn("__latest", latest).where(keep).drop("__latest")
+    return out if spread_column else out.drop(name)

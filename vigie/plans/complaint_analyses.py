@@ -26,9 +26,11 @@ from vigie.plans.complaints import (
     NUMBER,
     RECEIVED,
     STATUS,
+    SPREAD,
     coded_pieces,
     current_complaints,
 )
+from vigie.operators.aggregates import count_distinct
 from vigie.schemas import CLOSED_STATUS, LOAD_DATE, OPEN_STATUSES, REASON_RULES, UNICODE_SPACES
 
 
@@ -62,19 +64,25 @@ def classify_all_matches(history: DataFrame) -> DataFrame:
 
 def complaint_reason_monthly(history: DataFrame) -> DataFrame:
     """Distinct current complaints per reception month and first-match reason code."""
-    cur = current_complaints(history, [RECEIVED, ENTRY_REASONS, EXIT_REASONS])
+    cur = current_complaints(history, [RECEIVED, ENTRY_REASONS, EXIT_REASONS], keep_spread=True)
     base = cur.select(
         NUMBER,
+        SPREAD,
         F.trunc(try_parse_iso_date(RECEIVED), "month").alias("month"),
         reasons_text(EXIT_REASONS, ENTRY_REASONS).alias("reasons"),
     ).where(F.col("month").isNotNull())
-    coded = coded_pieces(base, keep=[NUMBER, "month"])
-    return coded.groupBy("month", F.col("code").alias("code_motif")).agg(F.countDistinct(NUMBER).alias("complaints"))
+    coded = coded_pieces(base, keep=[NUMBER, SPREAD, "month"]).withColumnRenamed("code", "code_motif")
+    return count_distinct(coded, ["month", "code_motif"], NUMBER, "complaints", partitioned_by=[SPREAD])
 
 
 def _flags_per_number(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (keys, number): whether some row is open and whether some row is closed."""
-    return rows.groupBy(*keys, NUMBER).agg(
+    """Per (keys, number): whether some row is open and whether some row is closed.
+
+    Grouping by the spread value as well (when present) keeps the grouping
+    inside the partitions of the current-version window.
+    """
+    extra = [SPREAD] if SPREAD in rows.columns else []
+    return rows.groupBy(*keys, NUMBER, *extra).agg(
         F.max(F.col(STATUS).isin(*OPEN_STATUSES)).alias("is_open"),
         F.max(F.col(STATUS) == CLOSED_STATUS).alias("is_closed"),
     )
@@ -87,11 +95,12 @@ def department_year_summary(history: DataFrame) -> DataFrame:
     with open/closed flags, so the second grouping only counts rows: two
     aggregations with map-side combine instead of three distinct counts.
     """
-    cur = current_complaints(history, ["departement_de_la_reclamation", RECEIVED, STATUS])
+    cur = current_complaints(history, ["departement_de_la_reclamation", RECEIVED, STATUS], keep_spread=True)
     rows = cur.select(
         F.col("departement_de_la_reclamation").alias("department"),
         year_prefix(RECEIVED).alias("year"),
         NUMBER,
+        SPREAD,
         STATUS,
     )
     flags = _flags_per_number(rows, ["department", "year"])
@@ -311,7 +320,7 @@ def complaint_review_sample(history: DataFrame, k: int = 3, seed: int = 0) -> Da
     draw repeatable. ``row_number() <= k`` is planned with a per-task group
     limit before the shuffle, so a large stratum sends only ``k`` rows per task.
     """
-    cur = current_complaints(history, [FACILITY, RECEIVED, STATUS])
+    cur = current_complaints(history, [FACILITY, RECEIVED, STATUS], keep_spread=True)
     strata = (
         cur.where(valid_facility_length(FACILITY) & F.col(NUMBER).isNotNull())
         .select(
@@ -319,9 +328,11 @@ def complaint_review_sample(history: DataFrame, k: int = 3, seed: int = 0) -> Da
             pad_facility_id(FACILITY).alias("facility_id"),
             year_prefix(RECEIVED).alias("year"),
             status_group(STATUS).alias("statut"),
+            SPREAD,
         )
         .where(F.col("statut").isNotNull())
         .distinct()
+        .drop(SPREAD)
     )
     order = F.xxhash64(F.col(NUMBER), F.lit(seed))
     w = Window.partitionBy("facility_id", "year", "statut").orderBy(order, F.col(NUMBER))

@@ -18,6 +18,7 @@ from vigie.functions import (
     status_group,
     valid_facility_length,
 )
+from vigie.operators.aggregates import count_distinct
 from vigie.operators.pivot import max_when
 from vigie.operators.tokens import explode_pieces
 from vigie.operators.versions import current_rows
@@ -37,14 +38,19 @@ ENTRY_REASONS = "motifs_igas_entree"
 EXIT_REASONS = "motifs_igas_sortie"
 
 
-def current_complaints(history: DataFrame, columns: list[str]) -> DataFrame:
+SPREAD = "__spread"
+
+
+def current_complaints(history: DataFrame, columns: list[str], keep_spread: bool = False) -> DataFrame:
     """Current version of each complaint: the rows of its latest load.
 
     Only ``columns`` are read, so the scan prunes the other feed columns.
-    Rows without a complaint number are all kept.
+    Rows without a complaint number are all kept. With ``keep_spread`` the
+    rows keep the partition value that spreads NULL numbers (see
+    :func:`vigie.operators.versions.current_rows`).
     """
     cols = list(dict.fromkeys([NUMBER, *columns, LOAD_DATE]))
-    return current_rows(history.select(*cols), NUMBER)
+    return current_rows(history.select(*cols), NUMBER, spread_column=SPREAD if keep_spread else None)
 
 
 def report_base(history: DataFrame) -> DataFrame:
@@ -54,9 +60,10 @@ def report_base(history: DataFrame) -> DataFrame:
     of the reception date, ``statut`` the status group and ``reasons`` the
     exit reasons, or the entry reasons when the exit ones are blank.
     """
-    cur = current_complaints(history, [FACILITY, RECEIVED, STATUS, ENTRY_REASONS, EXIT_REASONS])
+    cur = current_complaints(history, [FACILITY, RECEIVED, STATUS, ENTRY_REASONS, EXIT_REASONS], keep_spread=True)
     return cur.select(
         F.col(NUMBER),
+        F.col(SPREAD),
         F.col(FACILITY).alias("raw"),
         F.substring(F.col(RECEIVED), 1, 4).alias("year_text"),
         status_group(STATUS).alias("statut"),
@@ -74,13 +81,15 @@ def reason_counts(history: DataFrame) -> DataFrame:
     """Distinct complaints per (raw id, year text, status group, code).
 
     Unknown statuses and unmatched pieces keep a NULL status or code. The
-    distinct count runs as a partial aggregation on (keys, number) before the
-    shuffle, so a facility holding a large share of the rows costs no more than
-    its number of distinct complaints.
+    distinct count is written in two steps: the distinct (keys, number) pairs
+    are found inside the partitions the current-version window already made
+    (hashed by number), with no shuffle; then only those pairs are counted per
+    key, with a map-side combine, so a facility holding a large share of the
+    rows costs no more than its number of distinct complaints.
     """
     base = report_base(history).where(valid_facility_length("raw"))
-    coded = coded_pieces(base, keep=[NUMBER, "raw", "year_text", "statut"])
-    return coded.groupBy("raw", "year_text", "statut", "code").agg(F.countDistinct(NUMBER).alias("n"))
+    coded = coded_pieces(base, keep=[NUMBER, SPREAD, "raw", "year_text", "statut"])
+    return count_distinct(coded, ["raw", "year_text", "statut", "code"], NUMBER, "n", partitioned_by=[SPREAD])
 
 
 def complaint_reason_counts(history: DataFrame) -> DataFrame:

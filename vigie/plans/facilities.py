@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigie.functions import facility_kind, pad_facility_id, parse_day_first_date, parse_iso_date, valid_facility_length
-from vigie.plans.complaints import current_complaints
+from vigie.operators.aggregates import count_distinct
+from vigie.plans.complaints import SPREAD, current_complaints
 from vigie.plans.incidents import current_incidents
 from vigie.plans.inspections import current_missions
 
@@ -130,12 +131,11 @@ def top_facilities_by_complaints(complaints: DataFrame, n: int = 20) -> DataFram
     The ranking is a top-k (``orderBy`` then ``limit``): every task keeps its
     own best ``n`` and only those meet, never the whole table.
     """
-    cur = current_complaints(complaints, ["n_finess_rpps"])
-    per_facility = (
-        cur.where(valid_facility_length("n_finess_rpps"))
-        .groupBy(pad_facility_id("n_finess_rpps").alias("facility_id"))
-        .agg(F.countDistinct("numero_de_la_reclamation").alias("complaints"))
+    cur = current_complaints(complaints, ["n_finess_rpps"], keep_spread=True)
+    rows = cur.where(valid_facility_length("n_finess_rpps")).select(
+        pad_facility_id("n_finess_rpps").alias("facility_id"), "numero_de_la_reclamation", SPREAD
     )
+    per_facility = count_distinct(rows, ["facility_id"], "numero_de_la_reclamation", "complaints", partitioned_by=[SPREAD])
     top = per_facility.orderBy(F.col("complaints").desc(), F.col("facility_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("complaints").desc(), F.col("facility_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "facility_id", "complaints")
