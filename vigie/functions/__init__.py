@@ -15,7 +15,7 @@ from vigie.functions.dates import (
 )
 from vigie.functions.flags import parse_flag
 from vigie.functions.ids import facility_kind, pad_facility_id, valid_facility_length
-from vigie.functions.reasons import first_match_code, matching_codes, reasons_text, status_group
+from vigie.functions.reasons import first_match_code, matching_codes, reasons_text, sql_text, status_group
 from vigie.functions.text import split_list, split_pipe, trim_spaces
 
 __all__ = [
@@ -31,6 +31,7 @@ __all__ = [
     "reasons_text",
     "split_list",
     "split_pipe",
+    "sql_text",
     "status_group",
     "trim_spaces",
     "try_parse_iso_date",

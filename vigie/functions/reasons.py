@@ -24,8 +24,20 @@ def status_group(c: Column | str) -> Column:
     return F.when(c.isin(*OPEN_STATUSES), F.lit(OPEN_LABEL)).when(c == CLOSED_STATUS, F.lit(CLOSED_LABEL))
 
 
+def sql_text(value: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def first_match_code(token: Column | str, rules: list[tuple[str, str]] = REASON_RULES) -> Column:
-    """Code of the first rule whose LIKE pattern matches the whole token, else NULL."""
+    """Code of the first rule whose LIKE pattern matches the whole token, else NULL.
+
+    Written as one SQL ``CASE`` expression, which Catalyst compiles like the
+    equivalent chain of ``when`` calls but builds in a single call.
+    """
+    if isinstance(token, str):
+        cases = " ".join(f"WHEN `{token}` LIKE {sql_text(p)} THEN {sql_text(c)}" for c, p in rules)
+        return F.expr(f"CASE {cases} END")
     token = _col(token)
     expr = None
     for code, pattern in rules:

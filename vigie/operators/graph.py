@@ -55,28 +55,24 @@ def connected_components(edges: DataFrame, work_path: str, max_rounds: int = 64)
 
     for round_no in range(1, max_rounds + 1):
         neighbour_min = (
-            e.join(labels.withColumnRenamed("node", "src"), "src")
+            e.join(labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("candidate"))
         )
         propagated = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least(F.col("label"), F.col("candidate")).alias("label")
+            "node", F.col("label").alias("old"), F.least(F.col("label"), F.col("candidate")).alias("label")
         )
         parent = propagated.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = propagated.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         )
         path = f"{work_path}/labels_{round_no}"
-        jumped.write.mode("overwrite").parquet(path)
-        new_labels = spark.read.parquet(path)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
+        jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).write.mode(
+            "overwrite"
+        ).parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.select("node", "label")
+        if written.where(F.col("changed")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")
 

@@ -16,3 +16,11 @@ def max_when(condition: Column, value: Column | str, dtype: str | None = None) -
     value = F.col(value) if isinstance(value, str) else value
     out = F.max(F.when(condition, value))
     return out.cast(dtype) if dtype else out
+
+
+def max_when_sql(condition: str, value: str, alias: str, dtype: str | None = None) -> Column:
+    """:func:`max_when` from a SQL condition, built in one call."""
+    expr = f"max(CASE WHEN {condition} THEN `{value}` END)"
+    if dtype:
+        expr = f"CAST({expr} AS {dtype.upper()})"
+    return F.expr(f"{expr} AS `{alias}`")

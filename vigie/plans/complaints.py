@@ -16,10 +16,11 @@ from vigie.functions import (
     pad_facility_id,
     reasons_text,
     status_group,
+    sql_text,
     valid_facility_length,
 )
 from vigie.operators.aggregates import count_distinct
-from vigie.operators.pivot import max_when
+from vigie.operators.pivot import max_when, max_when_sql
 from vigie.operators.tokens import explode_pieces
 from vigie.operators.versions import current_rows
 from vigie.schemas import (
@@ -104,14 +105,17 @@ def complaint_reason_counts(history: DataFrame) -> DataFrame:
     )
 
 
-def _pivot_columns(status_col: str, value: str, match, dtype: str) -> list:
-    """The 26 count cells: per status group, the total then one cell per code."""
+def _pivot_columns(match, dtype: str | None) -> list:
+    """The 26 count cells: per status group, the total then one cell per code.
+
+    ``match(code, pattern)`` is the SQL condition selecting a code's rows.
+    """
     cols = []
     for label, prefix in STATUS_PREFIXES:
-        in_status = F.col(status_col) == label
-        cols.append(max_when(in_status, value, dtype).alias(f"{prefix}_NB_RECLA_TOTAL"))
+        in_status = f"statut = '{label}'"
+        cols.append(max_when_sql(in_status, "n", f"{prefix}_NB_RECLA_TOTAL", dtype))
         for code, pattern in REASON_RULES:
-            cols.append(max_when(in_status & match(code, pattern), value, dtype).alias(f"{prefix}_NB_RECLA_MOTIF_{code}"))
+            cols.append(max_when_sql(f"{in_status} AND {match(code, pattern)}", "n", f"{prefix}_NB_RECLA_MOTIF_{code}", dtype))
     return cols
 
 
@@ -126,7 +130,7 @@ def complaints_report(history: DataFrame) -> DataFrame:
     after grouping, so two spellings of one facility stay two rows.
     """
     counts = reason_counts(history)
-    cells = _pivot_columns("statut", "n", lambda code, _: F.col("code") == code, "int")
+    cells = _pivot_columns(lambda code, _: f"code = {sql_text(code)}", "int")
     pivoted = counts.groupBy("raw", "year_text").agg(*cells)
     return pivoted.select(
         F.concat(F.col("raw"), F.col("year_text")).alias("IDENTIFIANT"),
@@ -187,12 +191,12 @@ def complaints_audit_report(history: DataFrame) -> DataFrame:
 
 
 def _audit_cells() -> list:
-    cols = []
-    for label, prefix in STATUS_PREFIXES:
-        in_status = F.col("statut") == label
-        for code, pattern in REASON_RULES:
-            cols.append(max_when(in_status & F.col("token").like(pattern), "n").alias(f"{prefix}_NB_RECLA_MOTIF_{code}"))
-    return cols
+    """Per status group and code: the largest token count among tokens matching the code."""
+    return [
+        max_when_sql(f"statut = '{label}' AND token LIKE {sql_text(pattern)}", "n", f"{prefix}_NB_RECLA_MOTIF_{code}")
+        for label, prefix in STATUS_PREFIXES
+        for code, pattern in REASON_RULES
+    ]
 
 
 def preview(report: DataFrame, n: int = 20) -> DataFrame:
