@@ -524,24 +524,8 @@ SELECT {_flag('reclamation')} AS flag,
 FROM {_CUR_INCIDENTS} cur GROUP BY 1, 2
 """
 
-# Current state of each incident report.
-STREAMING_CURRENT_INCIDENTS_SQL = f"""
-SELECT DISTINCT numero_sivss, etat, date_reception, date_cloture, date_ingestion FROM {_CUR_INCIDENTS} cur
-WHERE numero_sivss IS NOT NULL
-"""
 
-# Distinct reports per Monday week of reception and family.
-STREAMING_INCIDENT_WEEKLY_SQL = f"""
-SELECT CAST(date_trunc('week', {_iso_strict('date_reception')}) AS DATE) AS week_start, famille_principale,
-       count(DISTINCT numero_sivss) AS reports
-FROM incident_history WHERE {_iso_strict('date_reception')} IS NOT NULL AND numero_sivss IS NOT NULL GROUP BY 1, 2
-"""
 
-# Rows and distinct reports per load.
-LOAD_FEED_HISTORY_SQL = """
-SELECT date_ingestion, count(*) AS rows, count(DISTINCT numero_sivss) AS distinct_reports
-FROM incident_history GROUP BY date_ingestion
-"""
 
 # ---------------------------------------------------------------------------
 # Inspections.
@@ -669,8 +653,6 @@ ranked AS (
 # Newest landing file per configured feed.
 DAILY_FEED_PICKUP_SQL = f"WITH {_MATCHED.strip()} SELECT target, file_name, modified_at FROM ranked WHERE rn = 1"
 
-# Files seen and newest file per feed.
-STREAMING_LANDING_PICKUP_SQL = f"WITH {_MATCHED.strip()} SELECT target, files_seen, file_name AS newest_file FROM ranked WHERE rn = 1"
 
 # Export names dated by the newest ingested source file, else today.
 DATED_EXPORT_SQL = f"""
@@ -684,28 +666,8 @@ SELECT r.report, r.prefix || '_' || strftime(coalesce(l.extracted_date, current_
 FROM reports r LEFT JOIN latest l ON l.file_type = r.file_type
 """
 
-# Rows per load of the complaint history.
-INCREMENTAL_INGEST_SQL = "SELECT date_ingestion, count(*) AS rows FROM complaint_history GROUP BY date_ingestion"
 
-# Distinct complaints per facility and year over all loads.
-STREAMING_FACILITY_COUNTS_SQL = f"""
-SELECT {_pad('n_finess_rpps')} AS facility_id, CAST(substr(date_de_reception_a_l_ars, 1, 4) AS INTEGER) AS year,
-       count(DISTINCT numero_de_la_reclamation) AS complaints
-FROM complaint_history
-WHERE {_valid('n_finess_rpps')} AND date_de_reception_a_l_ars IS NOT NULL AND numero_de_la_reclamation IS NOT NULL
-GROUP BY 1, 2
-"""
 
-# Current complaint rows keyed by number.
-CURRENT_COMPLAINTS_UPSERT_SQL = f"""
-WITH cur AS (
-  SELECT DISTINCT numero_de_la_reclamation, n_finess_rpps, statut_de_la_reclamation, date_de_reception_a_l_ars, date_ingestion
-  FROM {_CUR_COMPLAINTS} c WHERE numero_de_la_reclamation IS NOT NULL
-)
-SELECT cur.*, v.versions FROM cur JOIN (
-  SELECT numero_de_la_reclamation, count(DISTINCT date_ingestion) AS versions FROM cur GROUP BY 1
-) v USING (numero_de_la_reclamation)
-"""
 
 # Rows copied to each reporting-store target.
 COPY_TABLES_SQL = " UNION ALL ".join(
