@@ -21,6 +21,7 @@ from vigie.functions import (
 )
 from vigie.operators.aggregates import count_distinct
 from vigie.operators.pivot import max_when, max_when_sql
+from vigie.operators.relational import filter_like_any
 from vigie.operators.tokens import explode_pieces
 from vigie.operators.versions import current_rows
 from vigie.schemas import (
@@ -163,11 +164,7 @@ def complaints_audit_report(history: DataFrame) -> DataFrame:
 
     numbered = base.where(F.col(NUMBER).isNotNull())
     tokens = explode_pieces(numbered, "reasons", "|", keep=[NUMBER], piece="token", drop_empty=True)
-    any_rule = None
-    for _, pattern in REASON_RULES:
-        cond = F.col("token").like(pattern)
-        any_rule = cond if any_rule is None else any_rule | cond
-    tokens = tokens.where(any_rule).distinct()
+    tokens = filter_like_any(tokens, "token", [pattern for _, pattern in REASON_RULES]).distinct()
     members = numbered.select(NUMBER, "raw", "year_text", "statut")
     per_token = (
         tokens.join(members, NUMBER, "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions import pad_facility_id, parse_day_first_date
+from vigie.operators.relational import filter_nonempty, project_rename
 from vigie.operators.versions import current_rows
 from vigie.schemas import AGENT_SLOTS, INSPECTIONS_COLUMNS, LOAD_DATE, agent_column
 
@@ -83,12 +84,12 @@ def inspections_report(missions: DataFrame, decisions: DataFrame) -> DataFrame:
         "cd_finess", pad_facility_id("finess_geographique")
     )
     d = current_decisions(decisions, DECISION_DETAIL_COLUMNS)
-    detail = join_details(m, d).where(F.col("cd_finess") != "")
-    out = []
-    for src, name, _ in INSPECTIONS_COLUMNS:
-        expr = parse_day_first_date(src) if src in ("date_reelle_visite", "date_reelle_rapport") else F.col(src)
-        out.append(expr.alias(name))
-    return detail.select(*out).distinct()
+    detail = filter_nonempty(join_details(m, d), "cd_finess")
+    mapping = [
+        (parse_day_first_date(src) if src in ("date_reelle_visite", "date_reelle_rapport") else src, name)
+        for src, name, _ in INSPECTIONS_COLUMNS
+    ]
+    return project_rename(detail, mapping).distinct()
 
 
 def legal_entity_rollup(decisions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = [
     "complaint_history",
@@ -53,3 +54,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def source_files(df: DataFrame) -> DataFrame:
+    """Distinct files a file-based DataFrame was read from (its lineage).
+
+    Uses the hidden ``_metadata`` column of file sources, so no file is opened
+    twice and nothing is listed on the driver.
+    """
+    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name")).distinct()
