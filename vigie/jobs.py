@@ -292,7 +292,7 @@ def validate_feed_schema(spark: SparkSession, tables_dir: str, warn_only: bool =
     """Each history table against its declared schema; stops on a mismatch unless ``warn_only``."""
     out = None
     for name, declared in HISTORY_SCHEMAS.items():
-        checks = quality.schema_checks(_t(spark, tables_dir, name), name, declared)
+        checks = quality.schema_checks(read_table(spark, tables_dir, name, declared=False), name, declared)
         out = checks if out is None else out.unionByName(checks)
     return quality.require_passed(out, warn_only=warn_only)
 

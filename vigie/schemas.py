@@ -139,6 +139,26 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("ingestion_timestamp", T.TimestampNTZType(), True),
 ])
 
+LANDING_SCHEMA = T.StructType([
+    T.StructField("directory", STRING, True),
+    T.StructField("file_name", STRING, True),
+    T.StructField("modified_at", T.TimestampType(), True),
+    T.StructField("size_bytes", BIGINT, True),
+])
+
+REGISTRY_SCHEMA = _schema(
+    "column1 finess finess8 etat rs type ej_finess ej_rs categorie departement commune siret date_ouverture date_maj".split(),
+    {"column1": BIGINT},
+)
+
+# Declared schema of every table a job reads.
+TABLE_SCHEMAS = {
+    **HISTORY_SCHEMAS,
+    "file_ledger": LEDGER_SCHEMA,
+    "landing_files": LANDING_SCHEMA,
+    "facility_registry": REGISTRY_SCHEMA,
+}
+
 # Entity key of each feed: the number that identifies a record across loads.
 ENTITY_KEYS = {
     "complaint_history": "numero_de_la_reclamation",

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigie.schemas import TABLE_SCHEMAS
+
 TABLES = [
     "complaint_history",
     "incident_history",
@@ -24,13 +26,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of Parquet tables, with the schema its files declare.
+def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """One table of a folder of Parquet tables.
 
-    Parquet carries its own types, so ids keep their leading zeros and nothing
-    is inferred from the values.
+    By default the table is read with its declared schema: nothing is
+    inferred, ids keep their leading zeros, and Spark skips the job that
+    would read file footers to find the schema. ``declared=False`` reads the
+    schema the files carry, to check it against the declaration.
     """
-    return spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read
+    if declared and name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
