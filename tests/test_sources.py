@@ -156,3 +156,29 @@ def test_normalize_headers(spark):
     }
     with pytest.raises(HeaderCollision):
         normalize_headers(spark.createDataFrame([("Thème",), ("theme",)], "header string"))
+
+
+def test_copy_source_falls_back_to_csv_and_fails_without_either(spark, tmp_path):
+    from vigie.sources.copy import MissingSource, resolve_source
+
+    schema = "numero_sivss string, etat string"
+    from pyspark.sql.types import StructType
+
+    declared = StructType.fromDDL(schema)
+    csv_dir = fresh(tmp_path, "feed")
+    write_csv(spark.createDataFrame([("s1", "Nouveau"), ("s2", "")], schema), csv_dir)
+    got = resolve_source(spark, fresh(tmp_path, "absent"), csv_dir, declared)
+    assert_same_rows(got.collect(), [("s1", "Nouveau"), ("s2", "")])
+    with pytest.raises(MissingSource):
+        resolve_source(spark, fresh(tmp_path, "absent"), fresh(tmp_path, "absent-too"), declared)
+
+
+def test_quarantine_splits_rows_and_keeps_clean_rows_unchanged(spark, sf001):
+    from vigie.plans.complaint_analyses import split_quarantine
+    from vigie.sources.tables import read_table
+
+    history = read_table(spark, sf001, "complaint_history")
+    clean, quarantined = split_quarantine(history)
+    assert clean.columns == history.columns
+    assert clean.count() + quarantined.count() == history.count()
+    assert quarantined.where(F.size("reasons") == 0).count() == 0

@@ -33,7 +33,7 @@ from vigie.operators.versions import current_rows
 from vigie.sources import copy as copy_source
 from vigie.sources import landing
 from vigie.sources.csv import read_csv_text, write_csv
-from vigie.sources.tables import read_table, scratch_dir
+from vigie.sources.tables import read_table, scratch_dir, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -327,8 +327,17 @@ def daily_feed_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def copy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy current snapshots and full histories into a reporting store."""
-    histories = _histories(spark, tables_dir)
+    """Copy current snapshots and full histories into a reporting store.
+
+    Each history is the staged Parquet table, or else its CSV feed
+    (``<name>.csv`` in the same folder) read with the declared schema.
+    """
+    histories = {
+        name: copy_source.resolve_source(
+            spark, table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv", schema
+        )
+        for name, schema in HISTORY_SCHEMAS.items()
+    }
     sources = {}
     for target, table, current_only in COPY_TARGETS:
         df = histories[table]

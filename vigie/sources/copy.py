@@ -18,7 +18,8 @@ def resolve_source(
     spark: SparkSession, table_path: str | None, csv_path: str | None, schema: T.StructType
 ) -> DataFrame:
     """The staged Parquet table, else its CSV feed read with the declared schema."""
-    for path, reader in ((table_path, lambda p: spark.read.parquet(p)), (csv_path, lambda p: read_csv_feed(spark, p, schema))):
+    readers = ((table_path, lambda p: spark.read.schema(schema).parquet(p)), (csv_path, lambda p: read_csv_feed(spark, p, schema)))
+    for path, reader in readers:
         if not path:
             continue
         try:
