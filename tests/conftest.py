@@ -60,7 +60,7 @@ def sf0001(data_root) -> str:
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    """Run reference SQL over the tables of a folder registered as views."""
+    """Run expected-result SQL over the tables of a folder registered as views."""
     con = duckdb.connect()
     for t in FEED_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")

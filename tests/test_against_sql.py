@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL.
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL.
 
 The SQL is written independently of the DataFrame code, so a misreading in
 either shows up as a difference. Runs on the sf0.01 tables and on the tables
@@ -65,7 +65,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_expected_sql(spark, data_root, name, folder):
     tables = os.path.join(data_root, folder)
     if not os.path.isdir(tables):
         tables = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)

@@ -8,13 +8,14 @@ purpose (see :func:`complaints_audit_report`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigie.functions import (
     first_match_code,
     pad_facility_id,
     reasons_text,
+    split_pipe,
     status_group,
     sql_text,
     valid_facility_length,
@@ -154,23 +155,25 @@ def complaints_audit_report(history: DataFrame) -> DataFrame:
       token count of the code wins.
     - Cells attach to totals by identifiant (raw id followed by year text), so
       a NULL year gets totals only. Raw ids of 5-9 characters are kept last.
+
+    Sharing tokens between the rows of a number is a window over the same
+    partitions the current-version window made (number, spread), so it needs
+    no join and no further shuffle; the distinct counts also run inside those
+    partitions. Only per-key partial counts and the pivots are shuffled.
     """
     base = report_base(history)
 
-    per_status = base.groupBy("raw", "year_text", "statut").agg(F.countDistinct(NUMBER).alias("n"))
+    per_status = count_distinct(base, ["raw", "year_text", "statut"], NUMBER, "n", partitioned_by=[SPREAD])
     totals = per_status.groupBy("raw", "year_text").agg(
         *[max_when(F.col("statut") == label, "n").alias(f"{prefix}_NB_RECLA_TOTAL") for label, prefix in STATUS_PREFIXES]
     )
 
-    numbered = base.where(F.col(NUMBER).isNotNull())
-    tokens = explode_pieces(numbered, "reasons", "|", keep=[NUMBER], piece="token", drop_empty=True)
-    tokens = filter_like_any(tokens, "token", [pattern for _, pattern in REASON_RULES]).distinct()
-    members = numbered.select(NUMBER, "raw", "year_text", "statut")
-    per_token = (
-        tokens.join(members, NUMBER, "inner")
-        .groupBy("raw", "year_text", "statut", "token")
-        .agg(F.countDistinct(NUMBER).alias("n"))
-    )
+    own = F.when(F.col(NUMBER).isNotNull(), F.filter(split_pipe("reasons"), lambda t: t != ""))
+    shared = F.array_distinct(F.flatten(F.collect_list(own).over(Window.partitionBy(NUMBER, SPREAD))))
+    with_shared = base.select(NUMBER, SPREAD, "raw", "year_text", "statut", shared.alias("shared"))
+    tokens = with_shared.select(NUMBER, SPREAD, "raw", "year_text", "statut", F.explode("shared").alias("token"))
+    tokens = filter_like_any(tokens, "token", [pattern for _, pattern in REASON_RULES])
+    per_token = count_distinct(tokens, ["raw", "year_text", "statut", "token"], NUMBER, "n", partitioned_by=[SPREAD])
     cells = per_token.groupBy("raw", "year_text").agg(*_audit_cells()).select(
         F.concat(F.col("raw"), F.col("year_text")).alias("identifiant"),
         *[f"{prefix}_NB_RECLA_MOTIF_{code}" for _, prefix in STATUS_PREFIXES for code in REASON_CODES],

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what many jobs return.
 
 Each constant is a query over the feed tables registered as views under their
 table names. The tests run them next to the Spark jobs and compare results.

@@ -1,4 +1,4 @@
-"""Access to the feed, history and reference tables of a data folder."""
+"""Access to the feed, history and registry tables of a data folder."""
 
 from __future__ import annotations
 
