@@ -54,7 +54,6 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="vigie-")
         spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     if base.startswith("file:"):
         base = base[len("file:"):]
     path = f"{base.rstrip('/')}/vigie-{uuid.uuid4().hex[:12]}/{name}"
