@@ -32,16 +32,18 @@ def current_rows(
     result, since they never compare with each other.
 
     With ``spread_column``, that extra partition value is kept under this name
-    (NULL for every non-NULL key). The output stays hash-partitioned by (key,
+    (0 for every non-NULL key). The output stays hash-partitioned by (key,
     spread), so a following aggregation grouped by both, plus anything else,
-    needs no further shuffle.
+    or an equi-join on both with another table's current rows, needs no
+    further shuffle.
     """
     k = F.col(key)
     if not keep_null_keys:
         df = df.where(k.isNotNull())
-        spread = F.lit(None).cast("long")
+        spread = F.lit(0)
     else:
-        spread = F.when(k.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)))
+        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+        spread = F.when(k.isNull(), row_hash).otherwise(F.lit(0))
     spread = spread.cast("long")
     name = spread_column or "__spread"
     df = df.withColumn(name, spread)

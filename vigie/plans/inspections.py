@@ -25,41 +25,48 @@ DECISION_DETAIL_COLUMNS = [
 ]
 
 
-def current_missions(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+SPREAD = "__spread"
+
+
+def current_missions(history: DataFrame, columns: list[str] | None = None, keep_spread: bool = False) -> DataFrame:
     """Current version of each mission: the rows of its latest load (pruned to ``columns``)."""
     if columns is not None:
         history = history.select(*dict.fromkeys([MISSION, *columns, LOAD_DATE]))
-    return current_rows(history, MISSION)
+    return current_rows(history, MISSION, spread_column=SPREAD if keep_spread else None)
 
 
-def current_decisions(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def current_decisions(history: DataFrame, columns: list[str] | None = None, keep_spread: bool = False) -> DataFrame:
     """Decisions of the latest load of each mission id; rows without an id all stay."""
     if columns is not None:
         history = history.select(*dict.fromkeys([MISSION, *columns, LOAD_DATE]))
-    return current_rows(history, MISSION)
+    return current_rows(history, MISSION, spread_column=SPREAD if keep_spread else None)
 
 
 def join_details(missions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Missions left-joined to their decisions on mission id, one row per pair.
 
     A mission without decisions keeps one row with NULL decision columns; NULL
-    ids never match. Decision facility ids are padded to 9 characters.
+    ids never match. Decision facility ids are padded to 9 characters. When
+    both sides carry the spread column of their current-version windows, the
+    join also matches on it (always 0 for a non-NULL id), which lets it run
+    inside the partitions both windows already made, with no shuffle.
     """
+    keys = [MISSION, SPREAD] if SPREAD in missions.columns and SPREAD in decisions.columns else [MISSION]
     d = decisions.select(
-        F.col(MISSION),
+        *[F.col(k) for k in keys],
         *[
             pad_facility_id(c).alias(c) if c in ("finess_geographique", "finess_de_rattcahement") else F.col(c)
             for c in DECISION_DETAIL_COLUMNS
         ],
     )
-    return missions.join(d, MISSION, "left")
+    return missions.join(d, keys, "left")
 
 
 def mission_decision_detail(missions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Current missions with their current decisions, padded decision facility ids."""
-    m = current_missions(missions, [])
-    d = current_decisions(decisions, DECISION_DETAIL_COLUMNS)
-    return join_details(m.select(MISSION), d).select(
+    m = current_missions(missions, [], keep_spread=True)
+    d = current_decisions(decisions, DECISION_DETAIL_COLUMNS, keep_spread=True)
+    return join_details(m.select(MISSION, SPREAD), d).select(
         MISSION,
         "type_de_decision",
         "theme_decision",
@@ -124,7 +131,9 @@ def agent_workload(missions: DataFrame) -> DataFrame:
     Exact copies of a current mission row count once. The ten slots are
     unfolded with one ``inline`` generator, so a mission row is read once.
     """
-    cur = current_missions(missions).distinct()
+    # Exact copies collapse inside the window's partitions: the spread value
+    # is part of the row, so the distinct needs no shuffle of its own.
+    cur = current_missions(missions, keep_spread=True).distinct()
     slots = F.array(
         *[
             F.struct(
