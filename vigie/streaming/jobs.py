@@ -29,22 +29,33 @@ def read_landing_stream(
     return reader.parquet(path)
 
 
-@contextlib.contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Set the number of state partitions for a query started inside the block.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
-    A stateful query fixes this number in its checkpoint at first start.
+@contextlib.contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None):
+    """Settings a stateful query fixes in its checkpoint at first start.
+
+    The state lives in RocksDB on each executor's local disk, with changes
+    checkpointed to the query's checkpoint folder, so state larger than memory
+    (every complaint number ever seen, for the running distinct counts) does
+    not pressure the JVM heap. ``partitions`` sets the number of state
+    partitions.
     """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def upsert_sink(result_path: str, keys: list[str], work_path: str):
@@ -93,7 +104,7 @@ def facility_counts(complaints: DataFrame) -> DataFrame:
 def run_facility_counts(
     stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
 ) -> None:
-    with _state_partitions(stream.sparkSession, state_partitions):
+    with _state_settings(stream.sparkSession, state_partitions):
         _run(
             facility_counts(stream)
             .writeStream.outputMode("update")
@@ -129,7 +140,7 @@ def incident_weekly(incidents: DataFrame) -> DataFrame:
 def run_incident_weekly(
     stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
 ) -> None:
-    with _state_partitions(stream.sparkSession, state_partitions):
+    with _state_settings(stream.sparkSession, state_partitions):
         _run(
             incident_weekly(stream)
             .writeStream.outputMode("update")
@@ -172,7 +183,7 @@ def ledger_latest(ledger: DataFrame) -> DataFrame:
 def run_ledger_latest(
     stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
 ) -> None:
-    with _state_partitions(stream.sparkSession, state_partitions):
+    with _state_settings(stream.sparkSession, state_partitions):
         _run(
             ledger_latest(stream).writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, ["file_type"], work_path)),
             checkpoint,
@@ -202,7 +213,7 @@ def run_landing_pickup(
     work_path: str,
     state_partitions: int | None = None,
 ) -> None:
-    with _state_partitions(stream.sparkSession, state_partitions):
+    with _state_settings(stream.sparkSession, state_partitions):
         _run(
             landing_pickup(stream, feeds).writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, ["target"], work_path)),
             checkpoint,
