@@ -73,8 +73,32 @@ def upsert_sink(result_path: str, keys: list[str], work_path: str):
     return write
 
 
-def read_upserted(spark: SparkSession, result_path: str) -> DataFrame:
-    return read_current(spark, result_path).drop("__key", "__batch")
+def snapshot_sink(result_path: str):
+    """foreachBatch sink that rewrites the whole result of a complete-mode aggregate.
+
+    Complete mode emits every group after each micro-batch, so the result
+    table is simply replaced; a replayed batch writes the same rows again.
+    Suited to results bounded by the number of groups (facilities and years,
+    weeks and families, feeds), not by the data.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(result_path)
+
+    return write
+
+
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The result table written by :func:`snapshot_sink` or :func:`upsert_sink`."""
+    df = spark.read.parquet(result_path)
+    return df.drop("__key", "__batch", "bucket")
+
+
+def _aggregate_sink(aggregate: DataFrame, keys: list[str], result_path: str, work_path: str, output: str):
+    """Start-ready writer of a streaming aggregate in ``complete`` or ``update`` mode."""
+    if output == "complete":
+        return aggregate.writeStream.outputMode("complete").foreachBatch(snapshot_sink(result_path))
+    return aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, keys, work_path))
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -102,15 +126,16 @@ def facility_counts(complaints: DataFrame) -> DataFrame:
 
 
 def run_facility_counts(
-    stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
+    stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    work_path: str,
+    state_partitions: int | None = None,
+    output: str = "complete",
 ) -> None:
+    """Run :func:`facility_counts`; ``output="update"`` upserts only changed groups."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(
-            facility_counts(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(upsert_sink(result_path, ["facility_id", "year"], work_path)),
-            checkpoint,
-        )
+        _run(_aggregate_sink(facility_counts(stream), ["facility_id", "year"], result_path, work_path, output), checkpoint)
 
 
 # --- weekly incident windows ------------------------------------------------
@@ -138,15 +163,17 @@ def incident_weekly(incidents: DataFrame) -> DataFrame:
 
 
 def run_incident_weekly(
-    stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
+    stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    work_path: str,
+    state_partitions: int | None = None,
+    output: str = "complete",
 ) -> None:
+    """Run :func:`incident_weekly`; ``output="update"`` upserts only changed groups."""
+    keys = ["week_start", "famille_principale"]
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(
-            incident_weekly(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(upsert_sink(result_path, ["week_start", "famille_principale"], work_path)),
-            checkpoint,
-        )
+        _run(_aggregate_sink(incident_weekly(stream), keys, result_path, work_path, output), checkpoint)
 
 
 # --- current state of each incident report ------------------------------------
@@ -181,13 +208,16 @@ def ledger_latest(ledger: DataFrame) -> DataFrame:
 
 
 def run_ledger_latest(
-    stream: DataFrame, result_path: str, checkpoint: str, work_path: str, state_partitions: int | None = None
+    stream: DataFrame,
+    result_path: str,
+    checkpoint: str,
+    work_path: str,
+    state_partitions: int | None = None,
+    output: str = "complete",
 ) -> None:
+    """Run :func:`ledger_latest`; one row per file type."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(
-            ledger_latest(stream).writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, ["file_type"], work_path)),
-            checkpoint,
-        )
+        _run(_aggregate_sink(ledger_latest(stream), ["file_type"], result_path, work_path, output), checkpoint)
 
 
 # --- landing folder watch ----------------------------------------------------------
@@ -212,12 +242,11 @@ def run_landing_pickup(
     checkpoint: str,
     work_path: str,
     state_partitions: int | None = None,
+    output: str = "complete",
 ) -> None:
+    """Run :func:`landing_pickup`; one row per feed target."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(
-            landing_pickup(stream, feeds).writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, ["target"], work_path)),
-            checkpoint,
-        )
+        _run(_aggregate_sink(landing_pickup(stream, feeds), ["target"], result_path, work_path, output), checkpoint)
 
 
 # --- exactly-once ingestion into history ---------------------------------------------
