@@ -128,7 +128,10 @@ def late_arrivals_by_load(history: DataFrame, late_days: int = 90) -> DataFrame:
 def _load_states(history: DataFrame) -> DataFrame:
     """One row per (number, load) with its state (open, closed or other) and the
     next load of the same number, when the state stops holding."""
-    rows = history.where(F.col(NUMBER).isNotNull()).select(NUMBER, LOAD_DATE, STATUS)
+    # One shuffle by number serves both the per-load grouping and the window
+    # over a number's loads; (number, load) pairs rarely repeat, so a
+    # map-side combine before it would save little.
+    rows = history.where(F.col(NUMBER).isNotNull()).select(NUMBER, LOAD_DATE, STATUS).repartition(NUMBER)
     flags = _flags_per_number(rows, [LOAD_DATE])
     state = F.when(F.col("is_open"), "open").when(F.col("is_closed"), "closed").otherwise("other")
     nxt = F.lead(LOAD_DATE).over(Window.partitionBy(NUMBER).orderBy(LOAD_DATE))
@@ -165,9 +168,10 @@ def complaint_status_history(history: DataFrame) -> DataFrame:
 
     One row per (number, load): the sorted distinct statuses of that load,
     valid until the number's next load, and whether they changed since the
-    previous one (always true on the first load).
+    previous one (always true on the first load). The rows are shuffled once,
+    by number, for both the grouping and the window.
     """
-    rows = history.where(F.col(NUMBER).isNotNull()).select(NUMBER, LOAD_DATE, STATUS)
+    rows = history.where(F.col(NUMBER).isNotNull()).select(NUMBER, LOAD_DATE, STATUS).repartition(NUMBER)
     per_load = rows.groupBy(NUMBER, LOAD_DATE).agg(F.array_sort(F.collect_set(STATUS)).alias("statuses"))
     w = Window.partitionBy(NUMBER).orderBy(LOAD_DATE)
     previous = F.lag("statuses").over(w)
