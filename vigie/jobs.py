@@ -100,46 +100,57 @@ def classify_all_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complaint_reason_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct current complaints per reception month and reason code, for trend charts."""
     return CA.complaint_reason_monthly(_t(spark, tables_dir, "complaint_history"))
 
 
 def department_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current complaints per receiving department and year, with the open and closed ones."""
     return CA.department_year_summary(_t(spark, tables_dir, "complaint_history"))
 
 
 def late_arrivals_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly load: rows, rows received over 90 days earlier, unreadable dates, complaints."""
     return CA.late_arrivals_by_load(_t(spark, tables_dir, "complaint_history"))
 
 
 def open_backlog_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, closed and other complaints as they stood at each weekly load."""
     return CA.open_backlog_by_load(_t(spark, tables_dir, "complaint_history"))
 
 
 def complaint_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of each complaint's statuses across loads."""
     return CA.complaint_status_history(_t(spark, tables_dir, "complaint_history"))
 
 
 def closure_delay_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reception-to-closure days of closed complaints per reason code, exact median and mean."""
     return CA.closure_delay_by_reason(_t(spark, tables_dir, "complaint_history"))
 
 
 def quarantine_invalid_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per reason a complaint row would break or escape the report, and clean rows."""
     return CA.quarantine_summary(_t(spark, tables_dir, "complaint_history"))
 
 
 def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, blanks and distinct values of every complaint feed column, for load monitoring."""
     return CA.feed_profile(_t(spark, tables_dir, "complaint_history"))
 
 
 def date_text_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per date column and text form, to find dates the reports cannot read."""
     return CA.date_text_profile(_t(spark, tables_dir, "complaint_history"))
 
 
 def approx_complaints_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct complaints per receiving department (within about 2%)."""
     return CA.approx_complaints_by_department(_t(spark, tables_dir, "complaint_history"))
 
 
 def complaint_review_sample(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 0) -> DataFrame:
+    """Up to k complaints per facility, year and status, drawn reproducibly for manual review."""
     return CA.complaint_review_sample(_t(spark, tables_dir, "complaint_history"), k, seed)
 
 
@@ -147,6 +158,7 @@ def complaint_review_sample(spark: SparkSession, tables_dir: str, k: int = 3, se
 
 
 def facility_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw facility id with its padded form, its kind and its rows in each feed."""
     return FAC.facility_id_normalization(
         _t(spark, tables_dir, "complaint_history"),
         _t(spark, tables_dir, "incident_history"),
@@ -155,10 +167,12 @@ def facility_id_normalization(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def facility_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Displayed facility ids reached from several raw spellings, which the report splits."""
     return FAC.facility_id_variants(_t(spark, tables_dir, "complaint_history"))
 
 
 def registry_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, rows naming a registry facility, an unknown one, or an invalid id."""
     return FAC.registry_match_rate(
         _t(spark, tables_dir, "complaint_history"),
         _t(spark, tables_dir, "incident_history"),
@@ -168,6 +182,7 @@ def registry_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def facility_year_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints, incident reports and visited missions per facility and year."""
     return FAC.facility_year_activity(
         _t(spark, tables_dir, "complaint_history"),
         _t(spark, tables_dir, "incident_history"),
@@ -176,16 +191,19 @@ def facility_year_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_facilities_by_complaints(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The n facilities with the most distinct current complaints, ranked."""
     return FAC.top_facilities_by_complaints(_t(spark, tables_dir, "complaint_history"), n)
 
 
 def complaint_incident_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints and incident reports linked by citations, grouped into connected cases."""
     return G.complaint_incident_components(
         _t(spark, tables_dir, "complaint_history"), scratch_dir(spark, "complaint_incident_components")
     )
 
 
 def facility_entity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishments and legal entities linked through decisions, grouped into components."""
     return G.facility_entity_groups(_t(spark, tables_dir, "decision_history"), scratch_dir(spark, "facility_entity_groups"))
 
 
@@ -198,22 +216,27 @@ def incidents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_period_or_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current incident reports closed in 2022-2024 or still open."""
     return I.filter_period_or_open(_t(spark, tables_dir, "incident_history"))
 
 
 def incident_quarterly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident reports and serious ones per completed quarter and family."""
     return I.incident_quarterly_counts(_t(spark, tables_dir, "incident_history"))
 
 
 def approx_closure_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of closure delays per incident family."""
     return I.approx_closure_delay_quantiles(_t(spark, tables_dir, "incident_history"))
 
 
 def incident_flag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw incident flag value, how it reads as a boolean, and its rows."""
     return I.incident_flag_profile(_t(spark, tables_dir, "incident_history"))
 
 
 def incident_complaint_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident complaint flags against whether a complaint actually cites the report."""
     return I.incident_complaint_links(_t(spark, tables_dir, "incident_history"), _t(spark, tables_dir, "complaint_history"))
 
 
@@ -226,18 +249,22 @@ def inspections_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mission_decision_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current missions with their current decisions, padded facility ids."""
     return M.mission_decision_detail(_t(spark, tables_dir, "mission_history"), _t(spark, tables_dir, "decision_history"))
 
 
 def legal_entity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current decisions rolled up per legal entity and decision type."""
     return M.legal_entity_rollup(_t(spark, tables_dir, "decision_history"))
 
 
 def agent_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspector slots of current missions totalled by profession and role."""
     return M.agent_workload(_t(spark, tables_dir, "mission_history"))
 
 
 def mission_followup_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from visit to report per inspection theme."""
     return M.mission_followup_delay(_t(spark, tables_dir, "mission_history"))
 
 
@@ -254,14 +281,17 @@ def check_report_contracts(spark: SparkSession, tables_dir: str, warn_only: bool
 
 
 def check_columns_exist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presence of every contract column of the complaint report."""
     return quality.check_columns_exist(complaints_report(spark, tables_dir), "complaints_report", COMPLAINTS_CONTRACT)
 
 
 def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared types of the inspection report's contract columns."""
     return quality.check_column_types(inspections_report(spark, tables_dir), "inspections_report", INSPECTIONS_CONTRACT)
 
 
 def check_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the four report date columns that are not YYYY-MM-DD dates."""
     reports = {"inspections_report": inspections_report(spark, tables_dir), "incidents_report": incidents_report(spark, tables_dir)}
     out = None
     for name, df in reports.items():
@@ -272,6 +302,7 @@ def check_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_bool_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the incident report flags that are not valid booleans."""
     cols = [c for r, c, k in REPORT_FORMAT_CHECKS if r == "incidents_report" and k == "bool_format"]
     return quality.check_bool_format(incidents_report(spark, tables_dir), "incidents_report", cols)
 
@@ -313,10 +344,12 @@ def dated_export(spark: SparkSession, tables_dir: str, today: dt.date | None = N
 
 
 def ledger_latest_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file type, the business date of its most recently ingested file."""
     return landing.ledger_latest_dates(_t(spark, tables_dir, "file_ledger"))
 
 
 def file_date_ledger(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime | None = None) -> DataFrame:
+    """Ledger rows for landed feed files, dated from their names."""
     return landing.file_date_ledger(_t(spark, tables_dir, "landing_files"), ingested_at or dt.datetime.now())
 
 
