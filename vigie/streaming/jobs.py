@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigie.functions import pad_facility_id, parse_iso_date, valid_facility_length, year_prefix
-from vigie.operators.merge import merge_latest, read_current
+from vigie.operators.merge import merge_latest
 from vigie.schemas import LOAD_DATE
 from vigie.sources.landing import ledger_order, match_feeds
 
