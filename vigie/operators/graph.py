@@ -19,7 +19,7 @@ computation) and keeps plans small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -46,12 +46,13 @@ def connected_components(edges: DataFrame, work_path: str, max_rounds: int = 64)
     e = symmetric_edges(edges)
     e_path = f"{work_path}/edges"
     e.write.mode("overwrite").parquet(e_path)
-    e = spark.read.parquet(e_path)
+    e = spark.read.schema(e.schema).parquet(e_path)
 
     labels = e.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     path = f"{work_path}/labels_0"
     labels.write.mode("overwrite").parquet(path)
-    labels = spark.read.parquet(path)
+    labels = spark.read.schema(labels.schema).parquet(path)
+    label_schema = labels.schema
 
     for round_no in range(1, max_rounds + 1):
         neighbour_min = (
@@ -67,12 +68,14 @@ def connected_components(edges: DataFrame, work_path: str, max_rounds: int = 64)
             "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "old"
         )
         path = f"{work_path}/labels_{round_no}"
-        jumped.select("node", "label", (F.col("label") != F.col("old")).alias("changed")).write.mode(
-            "overwrite"
-        ).parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("node", "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
+        # The number of changed labels is observed while the round is written,
+        # so checking convergence costs no extra pass.
+        observed = Observation(f"labels_{round_no}")
+        jumped.observe(observed, F.count_if(F.col("label") != F.col("old")).alias("changed")).select(
+            "node", "label"
+        ).write.mode("overwrite").parquet(path)
+        labels = spark.read.schema(label_schema).parquet(path)
+        if observed.get["changed"] == 0:
             return labels.withColumnRenamed("label", "component")
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")
 

@@ -24,9 +24,10 @@ from vigie.operators.versions import current_rows
 BUCKET = "bucket"
 
 
-def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -53,7 +54,9 @@ def merge_latest(
     """
     spark = batch.sparkSession
     incoming = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
-    existing = _read_existing(spark, table_path)
+    # The table's schema is the incoming one: reading with it skips schema
+    # inference from file footers on every merge.
+    existing = _read_existing(spark, table_path, incoming.schema)
     if existing is None:
         candidates = incoming
     else:
@@ -64,7 +67,7 @@ def merge_latest(
     staged = f"{work_path.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(merged.schema).parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
