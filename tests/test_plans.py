@@ -58,3 +58,21 @@ def test_inspection_report_never_reads_decisions(spark, sf001):
 def test_review_sample_limits_groups_before_the_shuffle(spark, sf001):
     text = plan_text(spark, jobs.complaint_review_sample(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_missions_join_decisions_inside_window_partitions(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(spark, jobs.mission_decision_detail(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle per side, made by each current-version window; none for the join.
+    assert "SortMergeJoin" in text
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
+
+
+def test_audit_report_needs_no_self_join(spark, sf001):
+    text = plan_text(spark, jobs.complaints_audit_report(spark, sf001))
+    joins = re.findall(r"^\(\d+\) (\w*Join\w*)", text, re.M)
+    # Only the final attachment of cells to totals.
+    assert len(joins) == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,19 +119,21 @@ def publish_reports(
     today = today or dt.date.today()
     check_load(spark, {t: histories[t] for t in LOADED_TABLES})
 
-    staged = {}
+    staged, counts = {}, {}
     for name, report in build_reports(histories).items():
         path = f"{work_path}/staged/{name}"
         # Parquet column names cannot hold every character of the display
-        # names, so the report is staged under positional names.
+        # names, so the report is staged under positional names. Its row
+        # count is observed while it is written.
         positional = report.toDF(*[f"c{i}" for i in range(len(report.columns))])
-        positional.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path).toDF(*report.columns)
+        observed = Observation(f"rows_{name}")
+        positional.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts[name] = observed.get["rows"]
+        staged[name] = spark.read.schema(positional.schema).parquet(path).toDF(*report.columns)
 
     require_passed(report_contract_checks(staged), warn_only=warn_only)
 
     names = {r["report"]: r["file_name"] for r in dated_export(ledger, today).collect()}
-    counts = {r["relation"]: r["rows"] for r in relation_counts(staged).collect()}
     rows = []
     for name, df in staged.items():
         folder = f"{work_path}/export/{name}"
