@@ -50,6 +50,7 @@ CASES = {
     "incident_complaint_links": sql.INCIDENT_COMPLAINT_LINKS_SQL,
     "inspections_report": sql.INSPECTIONS_REPORT_SQL,
     "mission_decision_detail": sql.MISSION_DECISION_DETAIL_SQL,
+    "mission_decision_summary": sql.MISSION_DECISION_SUMMARY_SQL,
     "legal_entity_rollup": sql.LEGAL_ENTITY_ROLLUP_SQL,
     "agent_workload": sql.AGENT_WORKLOAD_SQL,
     "mission_followup_delay": sql.MISSION_FOLLOWUP_DELAY_SQL,

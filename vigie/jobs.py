@@ -253,6 +253,11 @@ def mission_decision_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.mission_decision_detail(_t(spark, tables_dir, "mission_history"), _t(spark, tables_dir, "decision_history"))
 
 
+def mission_decision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current missions and their decisions per mission type and decision status."""
+    return M.mission_decision_summary(_t(spark, tables_dir, "mission_history"), _t(spark, tables_dir, "decision_history"))
+
+
 def legal_entity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current decisions rolled up per legal entity and decision type."""
     return M.legal_entity_rollup(_t(spark, tables_dir, "decision_history"))

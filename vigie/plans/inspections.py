@@ -168,3 +168,22 @@ def mission_followup_delay(missions: DataFrame) -> DataFrame:
         F.max("delay").cast("int").alias("max_days"),
     )
 
+
+
+def mission_decision_summary(missions: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Follow-up of current missions by mission type and decision status.
+
+    Per (type_de_mission, statut_de_decision), NULL a group: missions =
+    distinct mission ids, decision_rows = joined decision rows, decisions =
+    sum of nombre_de_decisions (NULL if none). Missions without decisions
+    count under a NULL status. The join runs inside the partitions of the two
+    current-version windows.
+    """
+    m = current_missions(missions, ["type_de_mission"], keep_spread=True)
+    d = current_decisions(decisions, DECISION_DETAIL_COLUMNS, keep_spread=True)
+    joined = join_details(m.select(MISSION, SPREAD, "type_de_mission"), d)
+    return joined.groupBy("type_de_mission", "statut_de_decision").agg(
+        F.countDistinct(MISSION).alias("missions"),
+        F.count("type_de_decision").alias("decision_rows"),
+        F.sum("nombre_de_decisions").cast("bigint").alias("decisions"),
+    )

@@ -559,6 +559,14 @@ SELECT m.identifiant_de_la_mission, d.type_de_decision, d.theme_decision, d.nomb
 FROM {_CUR_MISSIONS} m LEFT JOIN {_CUR_DECISIONS} d ON m.identifiant_de_la_mission = d.identifiant_de_la_mission
 """
 
+# Current missions and decisions per mission type and decision status.
+MISSION_DECISION_SUMMARY_SQL = f"""
+SELECT m.type_de_mission, d.statut_de_decision, count(DISTINCT m.identifiant_de_la_mission) AS missions,
+       count(d.type_de_decision) AS decision_rows, sum(d.nombre_de_decisions) AS decisions
+FROM {_CUR_MISSIONS} m LEFT JOIN {_CUR_DECISIONS} d ON m.identifiant_de_la_mission = d.identifiant_de_la_mission
+GROUP BY 1, 2
+"""
+
 # Decisions per legal entity and type.
 LEGAL_ENTITY_ROLLUP_SQL = f"""
 SELECT {_pad('finess_de_rattcahement')} AS entity_id, type_de_decision, count(*) AS decision_rows,
