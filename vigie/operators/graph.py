@@ -44,24 +44,25 @@ def connected_components(edges: DataFrame, work_path: str, max_rounds: int = 64)
     """
     spark = edges.sparkSession
     e = symmetric_edges(edges)
+    # Each node also gets an edge to itself, so one aggregation over a node's
+    # edges yields both its current label and the smallest label around it.
+    nodes = e.select(F.col("src")).distinct()
+    e = e.unionByName(nodes.select("src", F.col("src").alias("dst")))
     e_path = f"{work_path}/edges"
     e.write.mode("overwrite").parquet(e_path)
     e = spark.read.schema(e.schema).parquet(e_path)
 
-    labels = e.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+    labels = e.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
     path = f"{work_path}/labels_0"
     labels.write.mode("overwrite").parquet(path)
     labels = spark.read.schema(labels.schema).parquet(path)
     label_schema = labels.schema
 
     for round_no in range(1, max_rounds + 1):
-        neighbour_min = (
+        propagated = (
             e.join(labels.select(F.col("node").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("candidate"))
-        )
-        propagated = labels.join(neighbour_min, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least(F.col("label"), F.col("candidate")).alias("label")
+            .agg(F.min("label").alias("label"), F.max(F.when(F.col("src") == F.col("dst"), F.col("label"))).alias("old"))
         )
         parent = propagated.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = propagated.join(parent, "label", "left").select(
