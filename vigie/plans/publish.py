@@ -4,6 +4,7 @@ check their contracts, and export them as dated CSV files."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -119,25 +120,34 @@ def publish_reports(
     today = today or dt.date.today()
     check_load(spark, {t: histories[t] for t in LOADED_TABLES})
 
-    staged, counts = {}, {}
-    for name, report in build_reports(histories).items():
-        path = f"{work_path}/staged/{name}"
+    def stage(name: str, report: DataFrame) -> tuple[DataFrame, int]:
         # Parquet column names cannot hold every character of the display
         # names, so the report is staged under positional names. Its row
         # count is observed while it is written.
+        path = f"{work_path}/staged/{name}"
         positional = report.toDF(*[f"c{i}" for i in range(len(report.columns))])
         observed = Observation(f"rows_{name}")
         positional.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        counts[name] = observed.get["rows"]
-        staged[name] = spark.read.schema(positional.schema).parquet(path).toDF(*report.columns)
+        return spark.read.schema(positional.schema).parquet(path).toDF(*report.columns), observed.get["rows"]
+
+    # The three reports are independent: their jobs are submitted together so
+    # the cluster works on all of them at once.
+    reports = build_reports(histories)
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        done = dict(zip(reports, pool.map(lambda item: stage(*item), reports.items())))
+    staged = {name: df for name, (df, _) in done.items()}
+    counts = {name: n for name, (_, n) in done.items()}
 
     require_passed(report_contract_checks(staged), warn_only=warn_only)
 
     names = {r["report"]: r["file_name"] for r in dated_export(ledger, today).collect()}
-    rows = []
-    for name, df in staged.items():
+
+    def export(name: str) -> tuple[str, str, int]:
         folder = f"{work_path}/export/{name}"
-        write_csv(df, folder, single_file=True)
+        write_csv(staged[name], folder, single_file=True)
         _rename_single_part(spark, folder, f"{out_path.rstrip('/')}/{names[name]}")
-        rows.append((name, names[name], counts[name]))
+        return name, names[name], counts[name]
+
+    with ThreadPoolExecutor(max_workers=len(staged)) as pool:
+        rows = list(pool.map(export, staged))
     return spark.createDataFrame(rows, MANIFEST_SCHEMA)
