@@ -44,3 +44,27 @@ def test_facility_counts_stream(spark, tmp_path, output):
     run()
     got = S.read_result(spark, f"{work}/result").select("facility_id", "year", "complaints").collect()
     assert_same_rows(got, [("012345678", 2024, 2), ("750000001", 2023, 1)])
+
+
+def test_incremental_ingest_is_exactly_once_across_restarts(spark, tmp_path):
+    base = tmp_path / uuid.uuid4().hex
+    landing = str(base / "landing")
+    d1, d2 = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
+    # Made-up complaints, including an exact copy within one load.
+    first = load(spark, [("c1", "750000001", "2024-01-02"), ("c1", "750000001", "2024-01-02")], d1)
+    second = load(spark, [("c2", "750000002", "2024-03-04")], d2)
+
+    def run():
+        stream = S.read_landing_stream(spark, landing, COMPLAINT_HISTORY, files_per_batch=1)
+        S.run_incremental_ingest(stream, str(base / "history"), str(base / "ledger"), str(base / "checkpoint"), "sirec")
+
+    first.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    second.coalesce(1).write.mode("append").parquet(landing)
+    run()
+    run()
+    history = spark.read.parquet(str(base / "history"))
+    got = history.groupBy("date_ingestion").count().collect()
+    assert_same_rows(got, [(d1, 2), (d2, 1)])
+    ledger = spark.read.parquet(str(base / "ledger")).select("file_type", "extracted_date").collect()
+    assert_same_rows(ledger, [("sirec", d1), ("sirec", d2)])
