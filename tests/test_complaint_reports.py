@@ -136,3 +136,21 @@ def test_bad_year_text_raises(spark):
     history = complaints_frame(spark, [("c1", "750000001", "20x4-01-10", "Clôture", "COVID-19", None)])
     with pytest.raises(Exception):
         complaints_report(history).collect()
+
+
+def test_reports_ignore_duplicated_loads(spark, sf001):
+    from vigie.plans.inspections import inspections_report
+    from vigie.sources.tables import read_table
+
+    complaints = read_table(spark, sf001, "complaint_history")
+    missions = read_table(spark, sf001, "mission_history")
+    decisions = read_table(spark, sf001, "decision_history")
+    pairs = [
+        (complaints_audit_report(complaints), complaints_audit_report(complaints.unionByName(complaints))),
+        (
+            inspections_report(missions, decisions),
+            inspections_report(missions.unionByName(missions), decisions.unionByName(decisions)),
+        ),
+    ]
+    for once, twice in pairs:
+        assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
