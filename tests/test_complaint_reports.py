@@ -12,6 +12,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows
 from vigie.plans.complaints import complaints_audit_report, complaints_report, reconcile_reports
 from vigie.schemas import COMPLAINT_COUNT_COLUMNS, COMPLAINT_HISTORY, COMPLAINTS_AUDIT_CONTRACT, COMPLAINTS_CONTRACT
 
@@ -153,4 +154,4 @@ def test_reports_ignore_duplicated_loads(spark, sf001):
         ),
     ]
     for once, twice in pairs:
-        assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+        assert_same_rows(twice.collect(), once.collect())
