@@ -76,3 +76,10 @@ def test_audit_report_needs_no_self_join(spark, sf001):
     joins = re.findall(r"^\(\d+\) (\w*Join\w*)", text, re.M)
     # Only the final attachment of cells to totals.
     assert len(joins) == 1
+
+
+def test_reports_compose_with_wide_set_operations(spark, sf001):
+    # A set difference over all 21 columns joins on every column; the plans
+    # above it must stay small enough for the optimizer.
+    once = jobs.inspections_report(spark, sf001)
+    assert once.exceptAll(jobs.inspections_report(spark, sf001)).count() == 0

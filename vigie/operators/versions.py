@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from vigie.schemas import LOAD_DATE
 
-# Rows whose key is NULL are spread over this many window partitions instead of
-# landing in a single task.
-NULL_KEY_SPREAD = 1024
-
 
 def current_rows(
     df: DataFrame,
@@ -27,9 +23,12 @@ def current_rows(
 
     The latest version is a window maximum partitioned by the key, which costs
     one shuffle on the key. Keys repeat only once per load, so no key is hot,
-    except NULL: NULL-key rows get a hash of the whole row as an extra
-    partition value, which spreads them over many tasks without changing the
-    result, since they never compare with each other.
+    except NULL: NULL-key rows get the number of the input partition they come
+    from as an extra partition value, which spreads them over as many tasks as
+    the input has splits without changing the result, since they never compare
+    with each other. The value is stable when a task is retried (a split keeps
+    its number), and unlike a hash of every column it does not tie the
+    optimizer's constraint inference to every column of a wide table.
 
     With ``spread_column``, that extra partition value is kept under this name
     (0 for every non-NULL key). The output stays hash-partitioned by (key,
@@ -42,8 +41,7 @@ def current_rows(
         df = df.where(k.isNotNull())
         spread = F.lit(0)
     else:
-        row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
-        spread = F.when(k.isNull(), row_hash).otherwise(F.lit(0))
+        spread = F.when(k.isNull(), F.spark_partition_id()).otherwise(F.lit(0))
     spread = spread.cast("long")
     name = spread_column or "__spread"
     df = df.withColumn(name, spread)
