@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigie.functions import parse_flag, parse_iso_date, try_parse_iso_date
+from vigie.operators.tokens import explode_pieces
 from vigie.operators.versions import current_rows
 from vigie.schemas import INCIDENT_COLUMNS, INCIDENT_DATE_COLUMNS, INCIDENT_FLAGS, LOAD_DATE
 
 NUMBER = "numero_sivss"
 FAMILY = "famille_principale"
+SPREAD = "__spread"
 
 
 def latest_load(history: DataFrame) -> Column:
@@ -19,14 +21,17 @@ def latest_load(history: DataFrame) -> Column:
     return history.select(F.max(LOAD_DATE)).scalar()
 
 
-def current_incidents(history: DataFrame, columns: list[str] | None = None) -> DataFrame:
+
+def current_incidents(history: DataFrame, columns: list[str] | None = None, keep_spread: bool = False) -> DataFrame:
     """Current version of each incident report: the rows of its latest load.
 
-    ``columns`` prunes the scan; rows without a number are all kept.
+    ``columns`` prunes the scan; rows without a number are all kept. With
+    ``keep_spread`` the rows keep the window's extra partition value, so a
+    following grouping by number and spread needs no shuffle.
     """
     if columns is not None:
         history = history.select(*dict.fromkeys([NUMBER, *columns, LOAD_DATE]))
-    return current_rows(history, NUMBER)
+    return current_rows(history, NUMBER, spread_column=SPREAD if keep_spread else None)
 
 
 def completed_quarters(date: Column, as_of: Column) -> Column:
@@ -72,15 +77,18 @@ def incident_quarterly_counts(history: DataFrame, as_of: Column | None = None) -
     A report is serious when ``est_eigs`` reads true in one of its current rows.
     """
     as_of = latest_load(history) if as_of is None else as_of
-    cur = current_incidents(history, ["date_reception", FAMILY, "est_eigs"])
+    cur = current_incidents(history, ["date_reception", FAMILY, "est_eigs"], keep_spread=True)
     received = parse_iso_date("date_reception")
     rows = cur.select(
         F.trunc(received, "quarter").alias("quarter_start"),
         F.col(FAMILY),
         F.col(NUMBER),
+        F.col(SPREAD),
         F.coalesce(parse_flag("est_eigs"), F.lit(False)).alias("serious"),
     ).where(F.col("quarter_start").isNotNull() & completed_quarters(F.col("quarter_start"), as_of))
-    per_report = rows.groupBy("quarter_start", FAMILY, NUMBER).agg(F.max("serious").alias("serious"))
+    # Grouped by number and spread too, the first step stays inside the
+    # current-version partitions; only per-key partial counts are shuffled.
+    per_report = rows.groupBy("quarter_start", FAMILY, NUMBER, SPREAD).agg(F.max("serious").alias("serious"))
     return per_report.groupBy("quarter_start", FAMILY).agg(
         F.count(NUMBER).alias("reports"),
         F.count(F.when(F.col("serious") & F.col(NUMBER).isNotNull(), True)).alias("serious"),
@@ -122,8 +130,6 @@ def incident_flag_profile(history: DataFrame) -> DataFrame:
 
 def cited_incident_numbers(complaints: DataFrame) -> DataFrame:
     """Distinct incident numbers cited by any complaint row (comma lists, trimmed items)."""
-    from vigie.operators.tokens import explode_pieces
-
     items = explode_pieces(
         complaints, "numeros_de_signalements_associes", ",", keep=[], piece=NUMBER, drop_empty=True
     )
