@@ -267,13 +267,11 @@ def feed_profile(history: DataFrame, spaces: str = UNICODE_SPACES) -> DataFrame:
     map-side combine, so each distinct value crosses the network once per task;
     a second grouping over those counts gives the profile.
     """
-    text_cols = {f.name for f in history.schema.fields if f.dataType.simpleString() == "string"}
-    pairs = ", ".join(
-        f"'{c}', CAST(`{c}` AS STRING), {'true' if c in text_cols else 'false'}" for c in history.columns
-    )
-    melted = history.selectExpr(f"stack({len(history.columns)}, {pairs}) AS (column, value, is_text)")
-    per_value = melted.groupBy("column", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("is_text") & F.col("value").isNotNull() & (trim_spaces(F.col("value"), spaces) == "")
+    text_cols = [f.name for f in history.schema.fields if f.dataType.simpleString() == "string"]
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in history.columns)
+    melted = history.selectExpr(f"stack({len(history.columns)}, {pairs}) AS (column, value)")
+    per_value = melted.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    blank = F.col("column").isin(*text_cols) & F.col("value").isNotNull() & (trim_spaces(F.col("value"), spaces) == "")
     return per_value.groupBy("column").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
         F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
