@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,12 +53,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="vigie-")
         spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = f"{base.rstrip('/')}/vigie-{uuid.uuid4().hex[:12]}/{name}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/vigie-{uuid.uuid4().hex[:12]}/{name}"
 
 
 def source_files(df: DataFrame) -> DataFrame:
