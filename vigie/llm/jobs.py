@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vigie.llm.packing import pack_documents
+from vigie.llm.quality import judge_quality
 from vigie.llm.token_counts import count_tokens
 from vigie.sources.tables import read_table, scratch_dir
 
@@ -28,3 +29,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
     return count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals of every document, its probability of being good and the verdict."""
+    verdicts = judge_quality(read_table(spark, tables_dir, "documents"), scratch_dir(spark, "quality"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, "p_good")
