@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vigie.llm.licenses import scan_licenses
 from vigie.llm.packing import pack_documents
 from vigie.llm.quality import judge_quality
+from vigie.llm.secrets import BASE_RULES, listed, scan_secrets
 from vigie.llm.token_counts import count_tokens
+from vigie.llm.toxicity import score_toxicity, train_toxicity
 from vigie.sources.tables import read_table, scratch_dir
 
 
@@ -36,3 +40,30 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     verdicts = judge_quality(read_table(spark, tables_dir, "documents"), scratch_dir(spark, "quality"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*first, "p_good")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document, with a digest of those of the base kinds."""
+    found = scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    of_kind = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    base = F.filter("secrets", lambda s: s["rank"] < len(BASE_RULES))
+    counts = [F.size(of_kind(r.kind)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def license_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and edited license texts in every document."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def held_out(doc_id: str) -> Column:
+    """A fixed third of the documents whose labels are never trained on."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that saw two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
+    scored = score_toxicity(docs, *train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -13,6 +13,7 @@ until one share holds them all.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigie.llm.batches import by_bytes
 
@@ -32,11 +34,25 @@ SHARE = 32_768
 FULL_ENOUGH = 15 / 16
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves; the remaining bytes
+    take the characters from 256 on, in order.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + n for n, b in enumerate(others)}
+
+
 class WordIds:
-    """Token ids of texts under a vocabulary that drops white space.
+    """Token ids of texts under a vocabulary that drops white space and case.
 
-    No token spans white space, so words are encoded once each and remembered
-    as little-endian unsigned 32-bit ids.
+    No token spans white space, so each different word of a batch is looked up
+    once and its ids are copied to where it stands. A word of letters is one
+    unit for the vocabulary, also before a final punctuation mark; such words
+    go to the merge model directly and are remembered. All others pass through
+    the whole tokenizer.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -44,17 +60,45 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._merge = self._tokenizer.model.tokenize
+        self._letters = _byte_letters()
+        self._marks = {m: self._whole(m) for m in ".,;:!?"}
         self._known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+    def _whole(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
         known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        unseen = list({w for words in split for w in words if w not in known})
-        encoded = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(unseen, encoded))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        plain = word.isascii()
+        low = word.lower() if plain else unicodedata.normalize("NFC", word).lower()
+        mark = self._marks.get(low[-1:], b"")
+        core = low[:-1] if mark else low
+        ids = known.get(core)
+        if ids is None:
+            # Python lowers a final sigma in its own way.
+            if not core.isalpha() or "Σ" in word:
+                return self._whole(word)
+            spelled = core if plain else core.encode().decode("latin-1").translate(self._letters)
+            ids = known[core] = np.array([t.id for t in self._merge(spelled)], "<u4").tobytes()
+        return ids + mark
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's begin, with the end."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        each = [self._word(w) for w in words.dictionary.to_pylist()]
+        sizes = np.array([len(e) // 4 for e in each], np.int64)
+        places = np.cumsum(sizes) - sizes
+        which = words.indices.to_numpy()
+        ends = np.cumsum(sizes[which])
+        begins = ends - sizes[which]
+        total = int(ends[-1]) if len(ends) else 0
+        at = np.repeat(places[which] - begins, sizes[which]) + np.arange(total)
+        offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return np.frombuffer(b"".join(each), "<u4")[at], np.append(0, ends)[offsets]
 
 
 _ENCODERS: dict[str, WordIds] = {}
@@ -77,25 +121,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
 
     def cut(batches):
         for batch in by_bytes(batches):
-            texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            rows, piece, start, ids = [], [], [], []
-            for row, whole in enumerate(_encoder(tokenizer_path).ids(texts)):
-                whole += end
+            ids, bounds = _encoder(tokenizer_path).ids(pc.fill_null(batch.column("text"), ""))
+            rows, piece, start, pieces = [], [], [], []
+            for row in range(batch.num_rows):
+                whole = ids[bounds[row] : bounds[row + 1]].tobytes() + end
                 for at in range(0, len(whole), step):
                     rows.append(row)
                     piece.append(at // step)
                     start.append(at // 4)
-                    ids.append(whole[at : at + step])
+                    pieces.append(whole[at : at + step])
             columns = [
                 batch.column("doc_id").take(pa.array(rows)),
                 pa.array(piece, pa.int32()),
                 pa.array(start, pa.int64()),
-                pa.array([len(i) // 4 for i in ids], pa.int64()),
-                pa.array(map(zlib.crc32, ids), pa.int64()),
+                pa.array([len(i) // 4 for i in pieces], pa.int64()),
+                pa.array(map(zlib.crc32, pieces), pa.int64()),
             ]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
-                columns.append(pa.array(ids, pa.binary()))
+                columns.append(pa.array(pieces, pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -230,7 +274,7 @@ def pack_pieces(pieces: DataFrame, work_path: str, capacity: int = 4096, share:
     path = f"{work_path}/pieces"
     pieces.write.parquet(path)
     still_open = spark.read.schema(pieces.schema).parquet(path)
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("closed", "boolean")
+    schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long").add("closed", "boolean")
     packed, pass_no, last = None, 0, False
     while not last:
         # Repartitioning without a key mixes short and long pieces evenly.
