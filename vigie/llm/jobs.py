@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigie.llm.decontamination import find_leaks
 from vigie.llm.licenses import scan_licenses
 from vigie.llm.packing import pack_documents
 from vigie.llm.quality import judge_quality
@@ -67,3 +68,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out("doc_id"))
     scored = score_toxicity(docs, *train_toxicity(docs, labels))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each benchmark item that a document contains, with its place and edits."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
