@@ -32,7 +32,7 @@ EDITS = 0.2
 LEAST_WORDS = 12
 STRIDE = 8
 #: Random walks, hashes taken from each, and steps sampled for a hash.
-WALKS, SAMPLES, STEPS = 2, 9, 4
+WALKS, SAMPLES, STEPS = 2, 11, 4
 #: Items that one pass over the documents searches for, and their characters.
 BLOCK_ITEMS, BLOCK_CHARS = 10_000, 16_000_000
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigie.llm.decontamination import find_leaks
 from vigie.llm.licenses import scan_licenses
+from vigie.llm.near_duplicates import near_duplicates
 from vigie.llm.packing import pack_documents
 from vigie.llm.quality import judge_quality
 from vigie.llm.secrets import BASE_RULES, listed, scan_secrets
@@ -75,3 +76,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by three-word shingles and a similarity of 0.9."""
+    docs = read_table(spark, tables_dir, "documents")
+    return near_duplicates(docs, scratch_dir(spark, "near_duplicates"), width=3, threshold=0.9)
