@@ -33,7 +33,7 @@ def complaint_incident_components(complaints: DataFrame, work_path: str) -> Data
     node text of the component.
     """
     edges = citation_edges(complaints)
-    labels = with_component_sizes(connected_components(edges, work_path))
+    labels = with_component_sizes(connected_components(edges, work_path), work_path)
     complaint_nodes = edges.select(F.col("src").alias("node")).distinct().withColumn("is_complaint", F.lit(True))
     return labels.join(complaint_nodes, "node", "left").select(
         "node",
@@ -50,5 +50,5 @@ def facility_entity_groups(decisions: DataFrame, work_path: str) -> DataFrame:
     ).select(
         pad_facility_id("finess_geographique").alias("src"), pad_facility_id("finess_de_rattcahement").alias("dst")
     )
-    labels = with_component_sizes(connected_components(edges, work_path))
+    labels = with_component_sizes(connected_components(edges, work_path), work_path)
     return labels.select("node", F.col("component").alias("group_id"), F.col("size").cast("bigint").alias("size"))

@@ -56,6 +56,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/vigie-{uuid.uuid4().hex[:12]}/{name}"
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to ``path`` and read it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the caller stored in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def source_files(df: DataFrame) -> DataFrame:
     """Distinct files a file-based DataFrame was read from (its lineage).
 
