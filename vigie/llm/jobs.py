@@ -16,6 +16,7 @@ from vigie.llm.licenses import scan_licenses
 from vigie.llm.near_duplicates import near_duplicates
 from vigie.llm.packing import pack_documents
 from vigie.llm.quality import judge_quality
+from vigie.llm.repeated_text import find_repeated_text
 from vigie.llm.secrets import BASE_RULES, listed, scan_secrets
 from vigie.llm.token_counts import count_tokens
 from vigie.llm.toxicity import score_toxicity, train_toxicity
@@ -82,3 +83,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of every document by three-word shingles and a similarity of 0.9."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicates(docs, scratch_dir(spark, "near_duplicates"), width=3, threshold=0.9)
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document covered by 100-byte strings that occur earlier."""
+    found = find_repeated_text(read_table(spark, tables_dir, "documents"), scratch_dir(spark, "repeated_text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
