@@ -23,19 +23,20 @@ from vigie.llm.toxicity import score_toxicity, train_toxicity
 from vigie.sources.tables import read_table, scratch_dir
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 4096 tokens."""
     docs = read_table(spark, tables_dir, "documents")
-    return pack_documents(docs, _tokenizer("word_bpe_49k.json"), scratch_dir(spark, "packing"), with_ids=False)
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), scratch_dir(spark, "packing"), with_ids=False)
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1024 tokens."""
-    return count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
