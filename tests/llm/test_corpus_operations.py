@@ -184,7 +184,7 @@ def test_archives_round_trip(spark, tmp_path):
     assert revisit.payload_digest == hashlib.sha1(tricky).hexdigest()
     assert rows["http://a/4"].record_type == rows["http://a/5"].record_type == "response"
     assert (rows["dns:a"].record_type, rows["dns:a"].payload, rows["dns:a"].date) == ("resource", b"1.2.3.4", "2001-02-03T04:05:06Z")
-    with pytest.raises(ValueError, match="broken header"):
+    with pytest.raises(ValueError, match="header line"):
         list(arc_records(first[:-40]))
 
 

@@ -80,7 +80,7 @@ class WordIds:
             if not core.isalpha() or "Σ" in word:
                 return self._whole(word)
             spelled = core if plain else core.encode().decode("latin-1").translate(self._letters)
-            ids = known[core] = np.array([t.id for t in self._merge(spelled)], "<u4").tobytes()
+            ids = known[core] = b"".join([t.id.to_bytes(4, "little") for t in self._merge(spelled)])
         return ids + mark
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

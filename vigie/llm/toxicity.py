@@ -170,7 +170,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     patterns = labelled.mapInArrow(vote, "fired array<int>, toxic int").groupBy("fired", "toxic").count().collect()
     # Prior knowledge: an insult alone is probably toxic, a text without any marker is not.
-    known = [([n], 1, 1) for n in range(len(LEXICON))] + [([], 0, 20)]
+    known = [([n], 1, 5) for n in range(len(LEXICON))] + [([], 0, 5 * len(LEXICON))]
     rows = [(r["fired"], r["toxic"], r["count"]) for r in patterns] + known
     votes = np.zeros((len(rows), len(markers)))
     for row, (fired, _, _) in enumerate(rows):
