@@ -8,20 +8,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = [
-    "complaint_history",
-    "incident_history",
-    "mission_history",
-    "decision_history",
-    "file_ledger",
-    "landing_files",
-    "facility_registry",
-]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -57,12 +46,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
-    """Run expected-result SQL over the tables of a folder registered as views."""
-    con = duckdb.connect()
-    for t in FEED_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    return [c[0] for c in cur.description], cur.fetchall()

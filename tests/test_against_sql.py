@@ -11,8 +11,7 @@ import os
 
 import pytest
 
-from conftest import duck_rows
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_rows
 from vigie import jobs
 from vigie.plans import oracle_sql as sql
 

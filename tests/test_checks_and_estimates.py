@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_rows
+from helpers import duck_rows
 from vigie import jobs
 from vigie.operators.quality import CheckFailed, contract_checks, require_passed
 from vigie.plans import publish as P

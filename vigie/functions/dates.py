@@ -20,13 +20,14 @@ def year_prefix(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """``--`` or NULL gives NULL; otherwise the first ten characters cast to a date.
 
-    Invalid text raises (ANSI cast), so a bad feed stops the report instead of
-    silently losing rows.
+    Invalid text and text without a month or day raise (ANSI cast), so a bad
+    feed stops the report instead of silently losing or shifting rows.
     """
     c = _col(c)
-    return F.when(c.isNull() | (c == ABSENT_DATE), F.lit(None).cast("date")).otherwise(
-        F.substring(c, 1, 10).cast("date")
-    )
+    head = F.substring(c, 1, 10)
+    # The cast alone would read a year or a month as its first day.
+    complete = F.when(head.rlike(ISO_TEXT), head).otherwise(F.concat(F.lit("not a full date: "), head))
+    return F.when(c.isNull() | (c == ABSENT_DATE), F.lit(None).cast("date")).otherwise(complete.cast("date"))
 
 
 def try_parse_iso_date(c: Column | str) -> Column:

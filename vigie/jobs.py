@@ -286,13 +286,16 @@ def check_report_contracts(spark: SparkSession, tables_dir: str, warn_only: bool
 
 
 def check_columns_exist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Presence of every contract column of the complaint report."""
-    return quality.check_columns_exist(complaints_report(spark, tables_dir), "complaints_report", COMPLAINTS_CONTRACT)
+    """Presence of every contract column of the complaint report, built from the schema the files carry."""
+    report = C.complaints_report(read_table(spark, tables_dir, "complaint_history", declared=False))
+    return quality.check_columns_exist(report, "complaints_report", COMPLAINTS_CONTRACT)
 
 
 def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declared types of the inspection report's contract columns."""
-    return quality.check_column_types(inspections_report(spark, tables_dir), "inspections_report", INSPECTIONS_CONTRACT)
+    """Types of the inspection report's contract columns, built from the schema the files carry."""
+    histories = [read_table(spark, tables_dir, name, declared=False) for name in ("mission_history", "decision_history")]
+    report = M.inspections_report(*histories)
+    return quality.check_column_types(report, "inspections_report", INSPECTIONS_CONTRACT)
 
 
 def check_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,10 +339,13 @@ def validate_feed_schema(spark: SparkSession, tables_dir: str, warn_only: bool =
 # --- exports and ledger --------------------------------------------------------------------
 
 
-def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the incident report as semicolon CSV and read it back as text."""
-    folder = scratch_dir(spark, "csv_export")
-    write_csv(incidents_report(spark, tables_dir), folder)
+def csv_export(spark: SparkSession, tables_dir: str, out_path: str | None = None, single_file: bool = False) -> DataFrame:
+    """Export the incident report as semicolon CSV and read it back as text.
+
+    Without ``out_path`` the export goes to a fresh scratch folder.
+    """
+    folder = out_path or scratch_dir(spark, "csv_export")
+    write_csv(incidents_report(spark, tables_dir), folder, single_file)
     return read_csv_text(spark, folder, [c.upper() for c in INCIDENT_COLUMNS])
 
 
@@ -364,7 +370,7 @@ def daily_feed_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.daily_feed_pickup(listing, landing.feed_table(spark), scratch_dir(spark, "source_manifest"))
 
 
-def copy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def copy_tables(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Copy current snapshots and full histories into a reporting store.
 
     Each history is the staged Parquet table, or else its CSV feed
@@ -380,13 +386,21 @@ def copy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for target, table, current_only in COPY_TARGETS:
         df = histories[table]
         sources[target] = current_rows(df, ENTITY_KEYS[table]) if current_only else df
-    return copy_source.copy_tables(sources, scratch_dir(spark, "reporting_store"))
+    return copy_source.copy_tables(sources, out_path or scratch_dir(spark, "reporting_store"))
 
 
-def publish_reports(spark: SparkSession, tables_dir: str, today: dt.date | None = None) -> DataFrame:
-    """Daily publication into a fresh export folder; returns the manifest."""
+def publish_reports(
+    spark: SparkSession, tables_dir: str, today: dt.date | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Daily publication; returns the manifest.
+
+    Stops before building anything when a feed lacks a declared column. Files
+    of the same name in ``out_path`` are replaced, so a day can be run again;
+    without it the exports go to a fresh scratch folder.
+    """
+    validate_feed_schema(spark, tables_dir)
     work = scratch_dir(spark, "publish")
     return P.publish_reports(
-        spark, _histories(spark, tables_dir), _t(spark, tables_dir, "file_ledger"), f"{work}/out", f"{work}/work", today
+        spark, _histories(spark, tables_dir), _t(spark, tables_dir, "file_ledger"), out_path or f"{work}/out", f"{work}/work", today
     )
 

@@ -45,8 +45,8 @@ def current_decisions(history: DataFrame, columns: list[str] | None = None, keep
 def join_details(missions: DataFrame, decisions: DataFrame) -> DataFrame:
     """Missions left-joined to their decisions on mission id, one row per pair.
 
-    A mission without decisions keeps one row with NULL decision columns; NULL
-    ids never match. Decision facility ids are padded to 9 characters. When
+    A mission without decisions keeps one row with NULL decision columns, the
+    mark ``is_decision`` included; NULL ids never match. Decision facility ids are padded to 9 characters. When
     both sides carry the spread column of their current-version windows, the
     join also matches on it (always 0 for a non-NULL id), which lets it run
     inside the partitions both windows already made, with no shuffle.
@@ -58,6 +58,7 @@ def join_details(missions: DataFrame, decisions: DataFrame) -> DataFrame:
             pad_facility_id(c).alias(c) if c in ("finess_geographique", "finess_de_rattcahement") else F.col(c)
             for c in DECISION_DETAIL_COLUMNS
         ],
+        F.lit(True).alias("is_decision"),
     )
     return missions.join(d, keys, "left")
 
@@ -131,9 +132,9 @@ def agent_workload(missions: DataFrame) -> DataFrame:
     Exact copies of a current mission row count once. The ten slots are
     unfolded with one ``inline`` generator, so a mission row is read once.
     """
-    # Exact copies collapse inside the window's partitions: the spread value
-    # is part of the row, so the distinct needs no shuffle of its own.
-    cur = current_missions(missions, keep_spread=True).distinct()
+    # Without the spread value, copies lacking a mission id collapse too,
+    # whichever input splits they come from.
+    cur = current_missions(missions).distinct()
     slots = F.array(
         *[
             F.struct(
@@ -184,6 +185,6 @@ def mission_decision_summary(missions: DataFrame, decisions: DataFrame) -> DataF
     joined = join_details(m.select(MISSION, SPREAD, "type_de_mission"), d)
     return joined.groupBy("type_de_mission", "statut_de_decision").agg(
         F.countDistinct(MISSION).alias("missions"),
-        F.count("type_de_decision").alias("decision_rows"),
+        F.count("is_decision").alias("decision_rows"),
         F.sum("nombre_de_decisions").cast("bigint").alias("decisions"),
     )

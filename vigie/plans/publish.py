@@ -75,7 +75,7 @@ def check_load(spark: SparkSession, loaded: dict[str, DataFrame]) -> DataFrame:
 
 
 def _rename_single_part(spark: SparkSession, folder: str, target: str) -> None:
-    """Move the one CSV part file of ``folder`` to the file ``target``."""
+    """Move the one CSV part file of ``folder`` to the file ``target``, replacing an earlier export."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_dir = jvm.org.apache.hadoop.fs.Path(folder)
@@ -84,11 +84,11 @@ def _rename_single_part(spark: SparkSession, folder: str, target: str) -> None:
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
-        raise FileExistsError(f"{target} already exists")
     fs.mkdirs(dest.getParent())
-    if not fs.rename(parts[0], dest):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    modes = jvm.org.apache.hadoop.fs.Options.Rename
+    replacing = spark.sparkContext._gateway.new_array(modes, 1)
+    replacing[0] = modes.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(dest.toUri(), conf).rename(fs.makeQualified(parts[0]), fs.makeQualified(dest), replacing)
 
 
 MANIFEST_SCHEMA = T.StructType([

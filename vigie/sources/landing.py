@@ -3,6 +3,8 @@ the business date each ingested file carries."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +86,11 @@ def business_date_of(name: Column) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
+def local_time(moment: dt.datetime) -> Column:
+    """A timestamp without time zone showing the clock time of ``moment``, whatever the session's zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def file_date_ledger(listing: DataFrame, ingested_at) -> DataFrame:
     """Ledger rows for landed feed files: name, file type, business date, ingestion time.
 
@@ -102,7 +109,7 @@ def file_date_ledger(listing: DataFrame, ingested_at) -> DataFrame:
         "file_name",
         "file_type",
         business_date_of(name).alias("extracted_date"),
-        F.lit(ingested_at).cast("timestamp_ntz").alias("ingestion_timestamp"),
+        local_time(ingested_at).alias("ingestion_timestamp"),
     )
 
 

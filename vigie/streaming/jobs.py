@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from vigie.functions import pad_facility_id, parse_iso_date, valid_facility_length, year_prefix
 from vigie.operators.merge import merge_latest
 from vigie.schemas import LOAD_DATE
-from vigie.sources.landing import ledger_order, match_feeds
+from vigie.sources.landing import ledger_order, local_time, match_feeds
 
 
 def read_landing_stream(
@@ -271,7 +271,7 @@ def run_incremental_ingest(
         rows = batch.select(LOAD_DATE).distinct().select(
             F.lit(file_type).alias("file_type"),
             F.col(LOAD_DATE).alias("extracted_date"),
-            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("ingestion_timestamp"),
+            local_time(dt.datetime.now()).alias("ingestion_timestamp"),
         )
         rows.write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
 
