@@ -562,7 +562,7 @@ FROM {_CUR_MISSIONS} m LEFT JOIN {_CUR_DECISIONS} d ON m.identifiant_de_la_missi
 # Current missions and decisions per mission type and decision status.
 MISSION_DECISION_SUMMARY_SQL = f"""
 SELECT m.type_de_mission, d.statut_de_decision, count(DISTINCT m.identifiant_de_la_mission) AS missions,
-       count(d.type_de_decision) AS decision_rows, sum(d.nombre_de_decisions) AS decisions
+       count(d.identifiant_de_la_mission) AS decision_rows, sum(d.nombre_de_decisions) AS decisions
 FROM {_CUR_MISSIONS} m LEFT JOIN {_CUR_DECISIONS} d ON m.identifiant_de_la_mission = d.identifiant_de_la_mission
 GROUP BY 1, 2
 """
