@@ -152,6 +152,15 @@ def test_toxicity_learns_insults_of_an_unknown_language(spark, make_docs, odd_pa
     assert all(0 <= r.score <= 1 and r.predicted == int(r.score >= 0.7) for r in rows)
 
 
+def test_toxicity_learns_long_stems(spark, make_docs):
+    # The insult "grumpfelknorz" is made up for the test; harmless words begin like it, and no ending comes twice.
+    ending = lambda i: "".join("abcdefghij"[int(d)] for d in f"{i:03}")
+    docs = make_docs([(i, f"{prose(i, 40)} grumpfel{'knorz' if i % 4 == 0 else 'witz'}{ending(i)} {prose(i + 1, 9)}") for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400) if i % 3], "doc_id long, toxic int")
+    predicted = {r.doc_id: r.predicted for r in score_toxicity(docs, *train_toxicity(docs, labels)).collect()}
+    assert all(predicted[i] == int(i % 4 == 0) for i in range(0, 400, 3))
+
+
 def test_toxicity_without_labels_uses_the_lexicon(spark, make_docs):
     docs = make_docs([(1, "what a moron"), (2, "good morning")])
     model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,15 @@ LEARNED = 256
 #: A learned marker occurs at least this many times as often in toxic documents as in clean ones.
 LIFT = 10
 #: Likelihood ratio a learned marker must reach, so that chance findings among many words stay out.
-EVIDENCE = 30
+EVIDENCE = 20
 #: Share of human labels taken to be right.
 LABEL_ACCURACY = 0.95
 #: Weaker correlations between voters are taken for chance.
 CORRELATED = 0.2
-#: Word beginnings that can be markers, in characters.
-BEGINNINGS = range(3, 8)
+#: Word beginnings that can be markers, in characters: long enough for the stems of compound words.
+BEGINNINGS = range(3, 25)
+#: Words whose markers a task remembers before it starts over.
+REMEMBERED = 500_000
 
 #: Insults in English, French, German and Spanish.
 LEXICON = """
@@ -52,13 +55,32 @@ LEXICON = """
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def markers_in(text: str | None) -> set[str]:
-    """Words of a text, each closed by ``$``, and their beginnings."""
-    found = set()
-    for word in set(_WORD.findall((text or "").lower())):
-        found.add(word + "$")
-        found.update(word[:n] for n in BEGINNINGS if n <= len(word))
-    return found
+def markers_of(word: str) -> list[str]:
+    """A word closed by ``$`` and its beginnings."""
+    return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
+
+
+def words_in(text: str | None) -> set[str]:
+    return set(_WORD.findall((text or "").lower()))
+
+
+class Finder:
+    """Finds which of the given markers a text contains; each different word is looked up once."""
+
+    def __init__(self, markers: Iterable[str]):
+        self._markers = frozenset(markers)
+        self._known: dict[str, list[str]] = {}
+
+    def __call__(self, text: str | None) -> set[str]:
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        found: set[str] = set()
+        for word in words_in(text):
+            own = self._known.get(word)
+            if own is None:
+                own = self._known[word] = [m for m in markers_of(word) if m in self._markers]
+            found.update(own)
+        return found
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
@@ -71,13 +93,17 @@ def _labelled(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
 
 
 def learn_markers(labelled: DataFrame, most: int = LEARNED) -> list[str]:
-    """Markers typical of toxic documents, the best supported first."""
+    """Markers typical of toxic documents, the best supported first.
+
+    Of beginnings that stand in exactly the same documents only the shortest
+    is kept, so that the endings of a few frequent words don't take all places.
+    """
 
     def count(batches):
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                (toxic if label else clean).update(markers_in(text))
+                (toxic if label else clean).update({m for word in words_in(text) for m in markers_of(word)})
         names = list(toxic.keys() | clean.keys())
         for at in range(0, len(names), 100_000):
             part = names[at : at + 100_000]
@@ -100,10 +126,11 @@ def learn_markers(labelled: DataFrame, most: int = LEARNED) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") / n_toxic > LIFT * F.col("clean") / n_clean) & (evidence > EVIDENCE))
         .orderBy(F.desc(evidence), "marker")
-        .limit(most)
         .collect()
     )
-    return [r["marker"] for r in rows]
+    # Documents with a marker also have its beginnings, so equal counts mean the same documents.
+    counts = {r["marker"]: (r["toxic"], r["clean"]) for r in rows}
+    return [m for m, n in counts.items() if counts.get(m[:-1]) != n][:most]
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -163,8 +190,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     numbers = {m: n for n, m in enumerate(markers)}
 
     def vote(batches):
+        markers_in = Finder(numbers)
         for batch in batches:
-            fired = [sorted(numbers[m] for m in markers_in(t) & numbers.keys()) for t in batch.column("text").to_pylist()]
+            fired = [sorted(numbers[m] for m in markers_in(t)) for t in batch.column("text").to_pylist()]
             toxic = [int(t > 0) for t in batch.column("toxic").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(fired, pa.list_(pa.int32())), pa.array(toxic, pa.int32())], ["fired", "toxic"])
 
@@ -191,8 +219,9 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], constant: float,
     docs = docs.drop("score", "predicted")
 
     def score(batches):
+        markers_in = Finder(weights)
         for batch in by_bytes(batches):
-            odds = [constant + sum(map(weights.__getitem__, sorted(markers_in(t) & weights.keys()))) for t in batch.column("text").to_pylist()]
+            odds = [constant + sum(map(weights.__getitem__, sorted(markers_in(t)))) for t in batch.column("text").to_pylist()]
             scores = 1 / (1 + np.exp(-np.array(odds).clip(-30, 30)))
             yield batch.append_column("score", pa.array(scores)).append_column("predicted", pa.array((scores >= threshold).astype(np.int32)))
 
