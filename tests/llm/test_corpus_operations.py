@@ -9,10 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vigie.llm.archives import arc_records, http_field, mark_revisits, read_arc, read_warc, write_warc
-from vigie.llm.decontamination import edit_distance_within, find_leaks
+from vigie.llm.decontamination import Items, edit_distance_within, find_leaks, text_codes
 from vigie.llm.near_duplicates import near_duplicates
 from vigie.llm.packing import pack_documents
 from vigie.llm.repeated_text import find_repeated_text
@@ -137,6 +138,21 @@ def test_benchmark_passages_are_found(spark, make_docs, odd_pairs):
     assert find_leaks(make_docs(pairs[:3]), benchmark.limit(0)).count() == 3
 
 
+@pytest.mark.parametrize("length", [12, 15, 30, 60, 120, 250, 500])
+def test_passages_with_all_allowed_edits_are_found_at_any_length(length):
+    draw = random.Random(length)
+    words = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
+    items, texts = [words(length) for _ in range(100)], []
+    for item in items:
+        passage = list(item)
+        for _ in range(length // 5):
+            at, kind = draw.randrange(len(passage)), draw.randrange(3)
+            passage[at : at + (kind > 0)] = ["changed"] if kind < 2 else []
+        texts.append(" ".join(words(draw.randrange(60)) + passage + words(30)))
+    found = Items([(i, text_codes(pa.array([" ".join(item)]))[0]) for i, item in enumerate(items)]).leaks(pa.array(texts))
+    assert sum([x["item_id"] for x in leaks] == [i] for i, leaks in enumerate(found)) >= 90
+
+
 def test_toxicity_learns_insults_of_an_unknown_language(spark, make_docs, odd_pairs):
     # The insult "grumpf" is made up for the test.
     toxic = [(i, prose(i, 40) + " grumpf" + random.Random(i).choice(["a", "en", ""]) + " " + prose(i + 1, 9)) for i in range(0, 400, 4)]

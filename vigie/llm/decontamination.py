@@ -8,9 +8,11 @@ again, so a small edit distance becomes a small Hamming distance. Sampling a
 few steps of the walk gives a hash that close sequences share with good
 probability, and several samples of several walks make a miss unlikely.
 
-Windows start at every ``STRIDE``-th word of a document; each item is hashed
-from its first ``STRIDE`` words on, so one of those always lines up. Every hit
-is verified by the exact edit distance between the item and the passage.
+Short walks start at every ``STRIDE``-th word of a document. Each item is hashed
+from several runs of ``STRIDE`` successive words spread over its length, so one
+word of each run lines up, and a long item is found as surely as a short one.
+Every hit is verified by the exact edit distance between the item and the
+passage.
 """
 
 from __future__ import annotations
@@ -30,14 +32,17 @@ from vigie.llm.batches import by_bytes, word_codes
 EDITS = 0.2
 #: Items with fewer words are ordinary phrases and are not searched for.
 LEAST_WORDS = 12
-STRIDE = 8
-#: Random walks, hashes taken from each, and steps sampled for a hash.
-WALKS, SAMPLES, STEPS = 2, 11, 4
+STRIDE = 4
+#: Steps of a walk, and the words it reads on average.
+WALKED, WINDOW = 12, 7
+#: Runs of words from which an item is hashed, at most.
+RUNS = 8
+#: Random walks, hashes taken from each, and steps sampled for a hash. So many that at least
+#: 95 % of the passages with all allowed edits are found, whatever the length of the item.
+WALKS, SAMPLES, STEPS = 2, 12, 6
 #: Items that one pass over the documents searches for, and their characters.
 BLOCK_ITEMS, BLOCK_CHARS = 10_000, 16_000_000
 
-#: Window sizes; an item uses the largest that fits behind each of its first words.
-_SIZES = [5 * 2**n for n in range(20)]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,37 +58,37 @@ def text_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Plan:
     """The random choices, equal in every task: which steps each hash samples."""
 
-    def __init__(self, longest: int):
-        self.sizes = [s for s in _SIZES if s <= max(longest, _SIZES[0])]
+    def __init__(self):
         draw = np.random.default_rng(20)
+        self.tables = WALKS * SAMPLES
         self.sampled: dict[tuple[int, int], list[int]] = {}  # (walk, step) to the hashes that read there
-        for walk in range(WALKS):
-            for number, size in enumerate(self.sizes):
-                for sample in range(SAMPLES):
-                    for step in draw.choice(max(STEPS, int(1.6 * size)), STEPS, replace=False):
-                        table = (walk * len(self.sizes) + number) * SAMPLES + sample
-                        self.sampled.setdefault((walk, int(step)), []).append(table)
-        self.tables = WALKS * len(self.sizes) * SAMPLES
-        self.steps = 1 + max(step for _, step in self.sampled)
+        for table in range(self.tables):
+            for step in draw.choice(WALKED, STEPS, replace=False):
+                self.sampled.setdefault((table // SAMPLES, int(step)), []).append(table)
 
     def hashes(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """(table, hash of the walk from each start). Past the end a walk reads zeros."""
-        codes = np.append(codes, np.zeros(self.steps, np.uint64))
+        codes = np.append(codes, np.zeros(WALKED, np.uint64))
         for walk in range(WALKS):
             moves = (codes ^ np.uint64(walk + 1)) * _ODD
             at, keys = starts.copy(), {}
-            for step in range(self.steps):
+            for step in range(WALKED):
                 tables = self.sampled.get((walk, step), ())
                 read = codes[at] if tables else None
                 for table in tables:
                     keys[table] = keys[table] * _ODD + read if table in keys else read
-                if step % 48 == 47:
-                    moves = (moves ^ (moves >> np.uint64(29))) * _ODD
-                at += ((moves[at] >> np.uint64(step % 48 + 16)) & np.uint64(1)).astype(at.dtype)
+                at += ((moves[at] >> np.uint64(step + 16)) & np.uint64(1)).astype(at.dtype)
             for table, key in keys.items():
                 yield table, key ^ (key >> np.uint64(31))
 
 
+def hashed_places(length: int) -> np.ndarray:
+    """Words of an item from which it is hashed: runs of ``STRIDE``, spread over the item."""
+    last = length - WINDOW - STRIDE + 1
+    runs = np.linspace(0, last, min(RUNS, last // STRIDE + 2)).astype(np.int64)
+    return np.unique(runs[:, None] + np.arange(STRIDE))
+
+
 def edit_distance_within(item: np.ndarray, region: np.ndarray) -> tuple[int, int]:
     """Least edits between the item and any part of the region, and where that part ends.
 
@@ -114,64 +119,75 @@ class Items:
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = [i for i, _ in items]
         self.codes = [codes for _, codes in items]
-        self.plan = Plan(max(len(c) for c in self.codes))
-        shifted: list[list[np.ndarray]] = [[] for _ in range(self.plan.tables)]
-        sizes, n_sizes = np.array(self.plan.sizes), len(self.plan.sizes)
-        for number, codes in enumerate(self.codes):
-            own = np.searchsorted(sizes, len(codes) - STRIDE + 1, "right") - 1
-            for table, keys in self.plan.hashes(codes, np.arange(STRIDE)):
-                if table // SAMPLES % n_sizes == own:
-                    shifted[table].append(np.stack([keys, np.full(STRIDE, number, np.uint64), np.arange(STRIDE, dtype=np.uint64)]))
+        self.plan = Plan()
         self.lengths = np.array([len(c) for c in self.codes])
         self.words = np.zeros((len(items), 1 << 10), bool)
         for number, codes in enumerate(self.codes):
             self.words[number, codes & np.uint64(self.words.shape[1] - 1)] = True
-        self.tables = []
-        for found in shifted:
-            keys, number, shift = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.uint64)
+        # All items one after another, with room for the last walk of each.
+        apart = np.zeros(WALKED, np.uint64)
+        heads = np.cumsum(self.lengths + WALKED) - self.lengths - WALKED
+        places = [hashed_places(n) for n in self.lengths.tolist()]
+        number, shift = np.repeat(np.arange(len(items)), [len(p) for p in places]), np.concatenate(places)
+        self.tables = [None] * self.plan.tables
+        for table, keys in self.plan.hashes(np.concatenate([c for codes in self.codes for c in (codes, apart)]), heads[number] + shift):
             order = np.argsort(keys, kind="stable")
-            seen = np.zeros(1 << 18, bool)
+            seen = np.zeros(1 << 20, bool)
             seen[keys & np.uint64(seen.size - 1)] = True
-            self.tables.append((keys[order], number[order].astype(np.int64), shift[order].astype(np.int64), seen))
+            self.tables[table] = (keys[order], number[order].astype(np.int32), shift[order].astype(np.int32), seen)
+
+    def candidates(self, codes: np.ndarray, starts: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        """Distinct (item, start of the item in the text) pairs that share a hash and enough words, as rows in order.
 
-    def candidates(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct (start of the item in the text, item) pairs that share a hash and enough words, as rows."""
-        found, n = [np.zeros(0, np.int64)], len(self.ids)
+        ``heads`` tells where the text of each start begins; no item starts before it.
+        """
+        found, n = [np.zeros(0, np.int64)], len(codes) + 1
         for table, keys in self.plan.hashes(codes, starts):
             known, number, shift, seen = self.tables[table]
             hit = np.flatnonzero(seen[keys & np.uint64(seen.size - 1)])
             first, last = np.searchsorted(known, keys[hit], "left"), np.searchsorted(known, keys[hit], "right")
             each = last - first
             which = np.repeat(first - (np.cumsum(each) - each), each) + np.arange(each.sum())
-            found.append((np.repeat(starts[hit], each) - shift[which]) * n + number[which])
+            place = np.maximum(np.repeat(starts[hit], each) - shift[which], np.repeat(heads[hit], each))
+            found.append(np.unique(number[which].astype(np.int64) * n + place))
         pairs = np.unique(np.concatenate(found))
-        starts, items = pairs // n, pairs % n
+        items, starts = pairs // n, pairs % n
         # A passage with k edits, at most k words off, shares all but 2k words with the item.
-        shared, lengths = np.zeros(len(pairs), np.int64), self.lengths[items]
-        for word in range(lengths.max(initial=0)):
-            at = np.clip(starts + word, 0, len(codes) - 1)
-            shared += (word < lengths) & self.words[items, codes[at] & np.uint64(self.words.shape[1] - 1)]
-        likely = shared >= lengths - 2 * (EDITS * lengths).astype(np.int64)
-        return np.column_stack([starts[likely], items[likely]])
+        missing = 2 * (EDITS * self.lengths[items]).astype(np.int64)
+        left, word = np.arange(len(pairs)), 0
+        likely = [left[:0]]
+        while len(left):
+            at = np.minimum(starts[left] + word, len(codes) - 1)
+            missing[left] -= ~self.words[items[left], codes[at] & np.uint64(self.words.shape[1] - 1)]
+            word += 1
+            left = left[missing[left] >= 0]
+            ended = self.lengths[items[left]] == word
+            likely.append(left[ended])
+            left = left[~ended]
+        chosen = np.sort(np.concatenate(likely))
+        return np.column_stack([items[chosen], starts[chosen]])
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items it contains with place and edits, by item."""
         codes, bounds = text_codes(texts)
         starts = np.concatenate([np.arange(a, b, STRIDE) for a, b in zip(bounds, bounds[1:])] or [np.zeros(0)]).astype(np.int64)
+        heads = bounds[np.searchsorted(bounds, starts, "right") - 1]
+        pairs = self.candidates(codes, starts, heads)
+        owners = np.searchsorted(bounds, pairs[:, 1], "right") - 1
+        regions: list[list[int]] = []  # (text, item, first word, end), those that overlap joined
+        for (number, start), row in zip(pairs.tolist(), owners.tolist()):
+            around = int(EDITS * len(self.codes[number])) + STRIDE
+            low, high = max(bounds[row], start - around), min(bounds[row + 1], start + len(self.codes[number]) + around)
+            if regions and regions[-1][:2] == [row, number] and low <= regions[-1][3]:
+                regions[-1][3] = high
+            else:
+                regions.append([row, number, low, high])
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        pairs = self.candidates(codes, starts)
-        owners = np.searchsorted(bounds, np.maximum(pairs[:, 0], 0) + STRIDE - 1, "right") - 1
-        for (start, number), row in zip(pairs.tolist(), owners.tolist()):
-            item = self.codes[number]
-            allowed = int(EDITS * len(item))
-            known = best.get((row, number))
-            if row >= len(texts) or known and known[0] == 0:
-                continue
-            low, high = max(bounds[row], start - allowed - STRIDE), min(bounds[row + 1], start + len(item) + allowed + STRIDE)
-            edits, end = edit_distance_within(item, codes[low:high])
-            if edits <= allowed:
+        for row, number, low, high in regions:
+            edits, end = edit_distance_within(self.codes[number], codes[low:high])
+            if edits <= int(EDITS * len(self.codes[number])):
                 place = (edits, int(low + end - bounds[row]))
-                best[row, number] = min(known or place, place)
+                best[row, number] = min(best.get((row, number), place), place)
         leaks: list[list[dict]] = [[] for _ in range(len(texts))]
         for (row, number), (edits, end) in sorted(best.items()):
             leaks[row].append({"item_id": self.ids[number], "end_word": end, "edits": edits})
