@@ -153,6 +153,13 @@ def test_passages_with_all_allowed_edits_are_found_at_any_length(length):
     assert sum([x["item_id"] for x in leaks] == [i] for i, leaks in enumerate(found)) >= 90
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark, make_docs):
+    items = [(1, "Who wrote Faust?"), (2, "who wrote faust"), (3, "Is it so?"), (4, "..."), (5, None)]
+    docs = make_docs([(1, "Well: who wrote Faust? Who wrote Faust!"), (2, "who wrote the Faust"), (3, "who wrote"), (4, "Faust. Is it so"), (5, None)])
+    rows = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [tuple(x) for x in r.leaks] for r in rows} == {1: [(1, 4, 0), (2, 4, 0)], 2: [], 3: [], 4: [(3, 4, 0)], 5: []}
+
+
 def test_toxicity_learns_insults_of_an_unknown_language(spark, make_docs, odd_pairs):
     # The insult "grumpf" is made up for the test.
     toxic = [(i, prose(i, 40) + " grumpf" + random.Random(i).choice(["a", "en", ""]) + " " + prose(i + 1, 9)) for i in range(0, 400, 4)]

@@ -12,7 +12,7 @@ Short walks start at every ``STRIDE``-th word of a document. Each item is hashed
 from several runs of ``STRIDE`` successive words spread over its length, so one
 word of each run lines up, and a long item is found as surely as a short one.
 Every hit is verified by the exact edit distance between the item and the
-passage.
+passage. Items of a few words are searched for word for word.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from vigie.llm.batches import by_bytes, word_codes
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.2
-#: Items with fewer words are ordinary phrases and are not searched for.
+#: Items with fewer words are found only without edits.
 LEAST_WORDS = 12
 STRIDE = 4
 #: Steps of a walk, and the words it reads on average.
@@ -113,13 +113,56 @@ def edit_distance_within(item: np.ndarray, region: np.ndarray) -> tuple[int, int
     return best, best_end
 
 
+class Phrases:
+    """Short items, found word for word."""
+
+    def __init__(self, codes: list[np.ndarray]):
+        self.codes = codes
+        self.tables = {}
+        for length in sorted({len(c) for c in codes}):
+            number = np.array([n for n, c in enumerate(codes) if len(c) == length])
+            keys = self._keys(np.concatenate([codes[n] for n in number]), length)[::length]
+            order = np.argsort(keys, kind="stable")
+            self.tables[length] = keys[order], number[order]
+
+    @staticmethod
+    def _keys(codes: np.ndarray, length: int) -> np.ndarray:
+        """Hash of the ``length`` words from each place on."""
+        count = max(0, len(codes) - length + 1)
+        keys = np.zeros(count, np.uint64)
+        for word in range(length):
+            keys = keys * _ODD + codes[word : word + count]
+        return keys
+
+    def first_places(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, phrase, word after it) where each phrase first stands in each text."""
+        for length, (known, number) in self.tables.items():
+            keys = self._keys(codes, length)
+            first, last = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
+            start = np.flatnonzero(last > first)
+            text = np.searchsorted(bounds, start, "right") - 1
+            inside = start + length <= bounds[text + 1]
+            start, text = start[inside], text[inside]
+            # Of equal phrases in a text only the first is looked at.
+            once = np.sort(np.unique(np.stack([text, first[start]]), axis=1, return_index=True)[1])
+            for at, row in zip(start[once].tolist(), text[once].tolist()):
+                for phrase in number[first[at] : last[at]].tolist():
+                    if np.array_equal(self.codes[phrase], codes[at : at + length]):
+                        yield row, phrase, int(at + length - bounds[row])
+
+
 class Items:
     """Benchmark items of one block, hashed for lookup."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.ids = [i for i, _ in items]
+        short = [(i, codes) for i, codes in items if len(codes) < LEAST_WORDS]
+        items = [(i, codes) for i, codes in items if len(codes) >= LEAST_WORDS]
+        self.ids = [i for i, _ in items + short]
+        self.phrases = Phrases([codes for _, codes in short])
         self.codes = [codes for _, codes in items]
         self.plan = Plan()
+        if not items:
+            return
         self.lengths = np.array([len(c) for c in self.codes])
         self.words = np.zeros((len(items), 1 << 10), bool)
         for number, codes in enumerate(self.codes):
@@ -141,6 +184,8 @@ class Items:
 
         ``heads`` tells where the text of each start begins; no item starts before it.
         """
+        if not self.codes:
+            return np.zeros((0, 2), np.int64)
         found, n = [np.zeros(0, np.int64)], len(codes) + 1
         for table, keys in self.plan.hashes(codes, starts):
             known, number, shift, seen = self.tables[table]
@@ -188,6 +233,8 @@ class Items:
             if edits <= int(EDITS * len(self.codes[number])):
                 place = (edits, int(low + end - bounds[row]))
                 best[row, number] = min(best.get((row, number), place), place)
+        for row, phrase, end in self.phrases.first_places(codes, bounds):
+            best[row, len(self.codes) + phrase] = (0, end)
         leaks: list[list[dict]] = [[] for _ in range(len(texts))]
         for (row, number), (edits, end) in sorted(best.items()):
             leaks[row].append({"item_id": self.ids[number], "end_word": end, "edits": edits})
@@ -198,7 +245,7 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
     block, size = [], 0
     for item_id, text in items.select("item_id", F.col("text").cast("string")).toLocalIterator():
         codes, _ = text_codes(pa.array([text], pa.string()))
-        if len(codes) >= LEAST_WORDS:
+        if len(codes):
             block.append((item_id, codes))
             size += len(text)
         if len(block) >= BLOCK_ITEMS or size >= BLOCK_CHARS:
@@ -215,7 +262,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     after the passage, edits: words inserted, deleted or replaced, at most a
     fifth of the item). Case and punctuation don't matter. Items are searched
     for in blocks of bounded size, each in one pass over all documents; items
-    under ``LEAST_WORDS`` words, NULL ones included, are left out. Every row
+    under ``LEAST_WORDS`` words are found without edits only, and those without
+    a word, NULL ones included, are left out. Every row
     and column of ``docs`` is kept, a column named ``leaks`` is replaced, and
     NULL or empty texts have no leaks.
     """
