@@ -15,7 +15,7 @@ import pytest
 from vigie.llm.archives import arc_records, http_field, mark_revisits, read_arc, read_warc, write_warc
 from vigie.llm.decontamination import Items, edit_distance_within, find_leaks, text_codes
 from vigie.llm.near_duplicates import near_duplicates
-from vigie.llm.packing import pack_documents
+from vigie.llm.packing import pack_documents, pack_pieces
 from vigie.llm.repeated_text import find_repeated_text
 from vigie.llm.token_counts import count_tokens
 from vigie.llm.toxicity import score_toxicity, train_toxicity
@@ -232,14 +232,27 @@ def test_token_counts(make_docs, odd_pairs, tokenizers):
     assert Counter(tuple(r) for r in rows) == expected
 
 
-def test_packing(make_docs, odd_pairs, tokenizers, tmp_path, monkeypatch):
+def test_packing_ends_when_pieces_do_not_fit_together(spark, tmp_path):
+    lengths = [300 + i % 200 for i in range(400)] + [100] * 60
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "piece long, length long")
+    rows = pack_pieces(pieces, str(tmp_path / "work"), capacity=512, share=40).collect()
+    assert sorted((r.piece, r.length) for r in rows) == list(enumerate(lengths))
+    sequences = defaultdict(list)
+    for r in rows:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for places in sequences.values():
+        ends = [0] + [offset + length for offset, length in sorted(places)]
+        assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 512
+    assert 400 <= len(sequences) <= 410
+
+
+def test_packing(make_docs, odd_pairs, tokenizers, tmp_path):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr("vigie.llm.packing.SHARE", 40)
     path = f"{tokenizers}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
     pairs = odd_pairs + [(i, prose(i, 5 * i)) for i in range(10, 120)] + [(200, "It's ΣΑΣ, Été!! 12,5 a<|endoftext|>b İx\tz.")]
-    rows = pack_documents(make_docs(pairs), path, str(tmp_path / "work"), capacity=512).collect()
+    rows = pack_documents(make_docs(pairs), path, str(tmp_path / "work"), capacity=512, share=40).collect()
     whole = defaultdict(list)
     for i, text in pairs:
         whole[i].append(np.array(library.encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes())

@@ -7,7 +7,7 @@ result by swap-based local search: it empties the least filled sequence by
 moving a piece into another one, or exchanging it for one or two smaller
 pieces there, each step raising the sum of squared fills. Sequences that stay
 underfull are opened again and packed together in a next, much smaller pass,
-until one share holds them all.
+until one share holds them all or their pieces turn out not to fit together.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ REMEMBERED = 1_000_000
 SHARE = 32_768
 #: A sequence at least this full is left as it is by the next pass.
 FULL_ENOUGH = 15 / 16
+#: A pass that leaves a larger share of the underfull sequences is the last.
+STILL_LEFT = 3 / 4
 
 
 def _byte_letters() -> dict[int, int]:
@@ -275,7 +277,7 @@ def pack_pieces(pieces: DataFrame, work_path: str, capacity: int = 4096, share:
     pieces.write.parquet(path)
     still_open = spark.read.schema(pieces.schema).parquet(path)
     schema = T.StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long").add("closed", "boolean")
-    packed, pass_no, last = None, 0, False
+    packed, pass_no, last, underfull = None, 0, False, None
     while not last:
         # Repartitioning without a key mixes short and long pieces evenly.
         shares = max(1, -(-still_open.count() // share))
@@ -283,7 +285,10 @@ def pack_pieces(pieces: DataFrame, work_path: str, capacity: int = 4096, share:
         path = f"{work_path}/pass_{pass_no}"
         still_open.repartition(shares).mapInArrow(_pack_share(capacity, pass_no, last), schema).write.parquet(path)
         done = spark.read.schema(schema).parquet(path)
-        closed = done.where("closed").drop("closed")
+        if not last:
+            before, underfull = underfull, done.where("not closed and offset = 0").count()
+            last = before is not None and underfull > STILL_LEFT * before
+        closed = (done if last else done.where("closed")).drop("closed")
         packed = closed if packed is None else packed.unionByName(closed)
         still_open = done.where("not closed").select(*pieces.columns)
         pass_no += 1
@@ -291,7 +296,13 @@ def pack_pieces(pieces: DataFrame, work_path: str, capacity: int = 4096, share:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, work_path: str, capacity: int = 4096, end_id: int = 1, with_ids: bool = True
+    docs: DataFrame,
+    tokenizer_path: str,
+    work_path: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    with_ids: bool = True,
+    share: int = SHARE,
 ) -> DataFrame:
     """Tokenize ``docs`` and pack them into as few sequences as the search finds.
 
@@ -301,4 +312,4 @@ def pack_documents(
     and those with a NULL doc_id or text included; an empty table gives no
     rows. Columns other than doc_id and text are ignored.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids), work_path, capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids), work_path, capacity, share)
