@@ -73,6 +73,18 @@ def test_repeated_text_of_odd_rows(make_docs, odd_pairs, tmp_path):
     assert find_repeated_text(make_docs([]), str(tmp_path / "none")).count() == 0
 
 
+@pytest.mark.parametrize("rows_apart", [False, True])
+def test_repeated_rows_keep_their_text(make_docs, tmp_path, rows_apart):
+    text, other = prose(1, 60), prose(2, 60)
+    docs = make_docs([(4, text), (4, text), (7, other + text), (9, text[20:] + other[:150]), (9, text[20:] + other[:150])])
+    docs = docs.repartition(5, "row", "doc_id") if not rows_apart else docs.repartition(5)
+    found = defaultdict(set)
+    for r in find_repeated_text(docs, str(tmp_path / "work")).collect():
+        found[r.doc_id].add((r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), r.kept_sha256))
+    expected = repeated_by_hand([(4, text), (7, other + text), (9, text[20:] + other[:150])])
+    assert found == {i: {row} for i, row in expected.items()}
+
+
 def groups_by_hand(pairs, width, threshold):
     sets, parent = {}, {i: i for i, _ in pairs}
     for i, text in pairs:

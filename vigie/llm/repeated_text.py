@@ -86,7 +86,8 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
     Of runs that agree in all bytes, each batch keeps the earliest; the others
     are marked as repeated at once, so a passage found everywhere is sent once
-    per batch and not once per document.
+    per batch and not once per document. Runs at one place of rows that share a
+    doc_id are the same occurrence, and none of them repeats another.
     """
 
     def find(batches):
@@ -96,11 +97,12 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             if not parts:
                 continue
             text, first, strings, bucket, around = np.concatenate(parts, axis=1)
-            rank = np.empty(batch.num_rows, np.int64)
-            rank[pc.sort_indices(batch.column("doc_id")).to_numpy()] = np.arange(batch.num_rows)
+            rank = pc.rank(batch.column("doc_id"), tiebreaker="dense").to_numpy().astype(np.int64)
             order = np.lexsort((first, rank[text], around))
+            heads = np.flatnonzero(np.append(True, around[order[1:]] != around[order[:-1]]))
+            earliest = np.repeat(order[heads], np.diff(np.append(heads, len(order))))
             repeated = np.zeros(len(order), bool)
-            repeated[order[1:]] = around[order[1:]] == around[order[:-1]]
+            repeated[order] = (rank[text[order]] != rank[text[earliest]]) | (first[order] != first[earliest])
             # Successive repeated runs of a text become one, in a bucket of its own.
             joined = np.flatnonzero(~(repeated & np.append(False, repeated[:-1] & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + strings[:-1]))))
             if len(joined):
@@ -225,7 +227,7 @@ def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> Da
     runs = _runs(docs, length).selectExpr(
         "*",
         "min(around) over (partition by bucket) < max(around) over (partition by bucket) as differ",
-        "row_number() over (partition by bucket, around order by doc_id, first) > 1 as later",
+        "rank() over (partition by bucket, around order by doc_id, first) > 1 as later",
     )
     runs = runs.where("repeated or later or differ").selectExpr("doc_id", "first", "strings", "not (repeated or later) as open", "bucket")
     by_doc = lambda r: r.where("doc_id is not null").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings", "open", "bucket")).alias("runs"))
@@ -237,7 +239,9 @@ def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> Da
     pieces = left.select("doc_id", data.alias("data"), F.inline("runs")).where("open").select(
         "bucket", "doc_id", "first", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
     )
-    refined = _refine(pieces.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "first"), length)
+    # Rows that share a doc_id bring the same pieces, which must not count as repeating each other.
+    pieces = pieces.repartition("bucket").dropDuplicates(["bucket", "doc_id", "first", "bytes"])
+    refined = _refine(pieces.sortWithinPartitions("bucket", "doc_id", "first"), length)
     known = left.select("doc_id", F.inline("runs")).where("not open").select("doc_id", "first", "strings")
     closed = known.unionByName(refined).selectExpr("doc_id", "first", "strings", "false as open", "0L as bucket")
     rest = _cut(left.select("doc_id", "text").join(by_doc(closed), "doc_id", "left"), length)
