@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigie.llm.batches import _BASE, _VALUES, by_bytes, mixed, text_bytes
+from vigie.llm.batches import _BASE, _VALUES, SLICE_BYTES, by_bytes, mixed, text_bytes
 from vigie.sources.tables import store
 
 #: Bytes of an anchor: a power of two.
@@ -125,48 +125,38 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, f"doc_id {kind}, first int, strings int, bucket long, around long, repeated boolean")
 
 
-def _refine(pieces: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, strings): runs of repeated strings inside pieces that share an anchor.
-
-    ``pieces`` comes sorted by bucket, doc_id and first, so of equal strings
-    the first one seen is the earliest.
-    """
+def _strings(pieces: DataFrame, length: int) -> DataFrame:
+    """(string, doc_id, first): hash and place of every string inside the pieces."""
 
     def find(batches):
-        open_bucket, seen = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in by_bytes(batches, "bytes", SLICE_BYTES // 8):
             data, bounds = text_bytes(batch.column("bytes"))
-            buckets = batch.column("bucket").to_numpy()
-            counts = np.diff(bounds) - length + 1
+            counts = np.maximum(np.diff(bounds) - length + 1, 0)
             row = np.repeat(np.arange(len(counts)), counts)
             inside = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
             sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * np.cumprod(np.full(len(data), _BASE, np.uint64))))
             back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
             at = bounds[:-1][row] + inside
             strings = mixed((sums[at + length] - sums[at]) * back[at])
-            repeated = np.ones(len(strings), bool)
-            repeated[np.unique(strings, return_index=True)[1]] = False
-            if open_bucket == buckets[0]:
-                repeated |= np.isin(strings, seen) & (buckets[row] == open_bucket)
-            last = np.unique(strings[buckets[row] == buckets[-1]])
-            seen = np.union1d(seen, last) if open_bucket == buckets[-1] else last
-            open_bucket = buckets[-1]
-            follows = np.append(False, repeated[:-1] & (row[1:] == row[:-1]))
-            starts = np.flatnonzero(repeated & ~follows)
-            ends = np.flatnonzero(repeated & ~np.append(repeated[1:] & (row[1:] == row[:-1]), False)) + 1
+            first = (batch.column("first").to_numpy()[row] + inside).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(row[starts])),
-                    pa.array((batch.column("first").to_numpy()[row[starts]] + inside[starts]).astype(np.int32)),
-                    pa.array((ends - starts).astype(np.int32)),
-                ],
-                ["doc_id", "first", "strings"],
+                [pa.array(strings.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first)], ["string", "doc_id", "first"]
             )
 
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    return pieces.mapInArrow(find, f"doc_id {kind}, first int, strings int")
+    return pieces.mapInArrow(find, f"string long, doc_id {kind}, first int")
+
+
+def _refine(pieces: DataFrame, length: int) -> DataFrame:
+    """(doc_id, first, strings): strings inside the pieces that also start earlier.
+
+    The earliest place of each string is aggregated before anything is sent,
+    so a passage that many documents share needs no more memory than another.
+    """
+    strings = _strings(pieces, length)
+    places = strings.groupBy("string").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.max(F.struct("doc_id", "first")).alias("latest"))
+    shared = places.where("earliest <> latest").select("string", "earliest")
+    return strings.join(shared, "string").where(F.struct("doc_id", "first") != F.col("earliest")).selectExpr("doc_id", "first", "1 as strings")
 
 
 def _merged(first: np.ndarray, strings: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -237,11 +227,9 @@ def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> Da
     left = done.where("text is not null")
     data = F.col("text").cast("binary")
     pieces = left.select("doc_id", data.alias("data"), F.inline("runs")).where("open").select(
-        "bucket", "doc_id", "first", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
+        "doc_id", "first", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
     )
-    # Rows that share a doc_id bring the same pieces, which must not count as repeating each other.
-    pieces = pieces.repartition("bucket").dropDuplicates(["bucket", "doc_id", "first", "bytes"])
-    refined = _refine(pieces.sortWithinPartitions("bucket", "doc_id", "first"), length)
+    refined = _refine(pieces, length)
     known = left.select("doc_id", F.inline("runs")).where("not open").select("doc_id", "first", "strings")
     closed = known.unionByName(refined).selectExpr("doc_id", "first", "strings", "false as open", "0L as bucket")
     rest = _cut(left.select("doc_id", "text").join(by_doc(closed), "doc_id", "left"), length)
