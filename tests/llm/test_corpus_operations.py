@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from vigie.llm.archives import arc_records, http_field, mark_revisits, read_arc, read_warc, write_warc
+from vigie.llm.archives import arc_records, convert_pages, http_field, mark_revisits, read_arc, read_warc, write_warc
 from vigie.llm.decontamination import Items, edit_distance_within, find_leaks, text_codes
 from vigie.llm.near_duplicates import near_duplicates
 from vigie.llm.packing import pack_documents, pack_pieces
@@ -232,6 +232,17 @@ def test_archives_round_trip(spark, tmp_path):
         list(arc_records(first[:-40]))
 
 
+def test_converted_pages_are_measured_by_their_payloads(spark, tmp_path):
+    # Pages made up for the test; their headers state a wrong length.
+    page = lambda n, payload: b"HTTP/1.0 200 OK\r\nX-Page-Id: %d\r\nContent-Length: 7\r\n\r\n" % n + payload
+    long = b"payload " * 200
+    content = arc(1, [("http://a/1", "text/html", page(1, long)), ("http://a/2", "text/html", page(2, long)), ("http://a/3", "text/html", page(3, b"abc"))])
+    archives = spark.createDataFrame([("one", bytearray(content))], "path string, content binary")
+    rows = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in convert_pages(archives, str(tmp_path / "work")).collect()}
+    digest = hashlib.sha1(long).hexdigest()
+    assert rows == {1: (1600, digest, "revisit", 2), 2: (1600, digest, "response", None), 3: (3, hashlib.sha1(b"abc").hexdigest(), "response", None)}
+
+
 def test_token_counts(make_docs, odd_pairs, tokenizers):
     from tokenizers import Tokenizer
 

@@ -35,7 +35,7 @@ LEAST_REVISITED = 1000
 RECORDS_PER_FILE = 10_000
 
 RECORDS = "archive string, offset long, url string, date string, mime string, http string, payload binary, payload_bytes long, payload_digest string"
-READ_BACK = "record_id string, record_type string, url string, date string, http string, payload binary, payload_digest string, refers_to string"
+READ_BACK = "record_id string, record_type string, url string, date string, http string, payload binary, payload_digest string, refers_to string, payload_bytes long"
 
 
 def unzipped(content: bytes) -> bytes:
@@ -194,16 +194,20 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                 rows = []
                 for f, block in warc_records(unzipped(content.as_py())):
                     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in f["content-type"] else (b"", b"", block)
-                    digest = base64.b32decode(f["warc-payload-digest"].removeprefix("sha1:")).hex()
-                    refers = f.get("warc-refers-to")
+                    refers, size = f.get("warc-refers-to"), None
+                    if f["warc-type"] == "revisit":  # has no payload of its own
+                        digest = base64.b32decode(f["warc-payload-digest"].removeprefix("sha1:")).hex()
+                    else:
+                        digest, size = hashlib.sha1(payload).hexdigest(), len(payload)
                     kept = payload if payloads and f["warc-type"] != "revisit" else None
-                    rows.append((f["warc-record-id"], f["warc-type"], f["warc-target-uri"], f["warc-date"], http.decode("latin-1"), kept, digest, refers))
+                    rows.append((f["warc-record-id"], f["warc-type"], f["warc-target-uri"], f["warc-date"], http.decode("latin-1"), kept, digest, refers, size))
                 if rows:
                     yield _batch(rows, schema)
 
     schema = pa.schema([
         ("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("date", pa.string()),
         ("http", pa.string()), ("payload", pa.binary()), ("payload_digest", pa.string()), ("refers_to", pa.string()),
+        ("payload_bytes", pa.int64()),
     ])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
     return files.select("content").mapInArrow(parse, READ_BACK)
@@ -214,18 +218,25 @@ def convert_pages(archives: DataFrame, work_path: str, id_field: str = "X-Page-I
 
     One row per record: page_id, payload_bytes and payload_digest of the full
     payload, record_type and, for a revisit, refers_to: the page_id of its
-    response, which is the largest one among equal payloads.
+    response, which is the largest one among equal payloads. Length and digest
+    are taken from the payload as it was read back, for a revisit from that of
+    its response.
     """
     spark = archives.sparkSession
     records = read_arc(archives)
     write_warc(mark_revisits(records, http_field(F.col("http"), id_field).cast("long"), work_path), f"{work_path}/warc")
     read = read_warc(spark, f"{work_path}/warc", payloads=False).select(
         http_field(F.col("http"), id_field).cast("long").alias("page_id"),
-        http_field(F.col("http"), "Content-Length").cast("long").alias("payload_bytes"),
+        "payload_bytes",
         "payload_digest",
         "record_type",
         "record_id",
         F.col("refers_to").alias("original"),
     )
-    responses = read.where("record_type = 'response'").select(F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"))
-    return read.join(responses, "original", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    responses = read.where("record_type = 'response'").selectExpr(
+        "record_id as original", "page_id as refers_to", "payload_bytes as original_bytes", "payload_digest as original_digest"
+    )
+    of_response = lambda own, original: F.when(F.col("record_type") == "revisit", F.col(original)).otherwise(F.col(own)).alias(own)
+    return read.join(responses, "original", "left").select(
+        "page_id", of_response("payload_bytes", "original_bytes"), of_response("payload_digest", "original_digest"), "record_type", "refers_to"
+    )
