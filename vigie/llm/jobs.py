@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigie.llm.decontamination import find_leaks
 from vigie.llm.licenses import scan_licenses
+from vigie.llm.manifest import fold, prove_rows, record_digest
 from vigie.llm.near_duplicates import near_duplicates
 from vigie.llm.packing import pack_documents
 from vigie.llm.quality import judge_quality
@@ -93,3 +94,21 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against a copy of the dataset.
+
+    The copy, made here to exercise the check, has lost the line breaks of half the documents.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    copy = F.when(F.col("text").contains("\n"), F.coalesce(damaged, "text")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", record_digest(*others, F.col("text")).alias("leaf"), record_digest(*others, copy).alias("copied"))
+    proven = prove_rows(leaves, scratch_dir(spark, "manifest")).withColumn("folded_root", fold(F.col("copied"), F.col("path")))
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), "")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
