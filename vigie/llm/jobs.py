@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigie.llm.decontamination import find_leaks
+from vigie.llm.fingerprints import compare_with_next
 from vigie.llm.licenses import scan_licenses
 from vigie.llm.manifest import fold, prove_rows, record_digest
 from vigie.llm.near_duplicates import near_duplicates
@@ -112,3 +113,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited version and with the next document."""
+    return compare_with_next(read_table(spark, tables_dir, "documents"))
