@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigie.llm.collocations import mine_phrases
 from vigie.llm.decontamination import find_leaks
 from vigie.llm.fingerprints import compare_with_next
 from vigie.llm.licenses import scan_licenses
@@ -118,3 +119,8 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, compared with an edited version and with the next document."""
     return compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of every language, by how often their words stand together."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"), scratch_dir(spark, "collocations"))
