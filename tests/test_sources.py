@@ -63,16 +63,34 @@ def test_reloading_a_day_replaces_it(spark, tmp_path):
 
 
 def test_merge_keeps_latest_version_and_is_idempotent(spark, tmp_path):
-    table, work = fresh(tmp_path, "cur"), fresh(tmp_path, "work")
+    table = fresh(tmp_path, "cur")
     schema = "k string, v string, d date"
     d1, d2 = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
     first = spark.createDataFrame([("a", "x", d1), ("b", "y", d1), ("b", "y", d1), (None, "z", d1)], schema)
     second = spark.createDataFrame([("b", "y2", d2), ("b", "y3", d2), ("c", "w", d2)], schema)
-    merge_latest(first, table, "k", "d", work, buckets=4)
-    merge_latest(second, table, "k", "d", work, buckets=4)
-    merge_latest(second, table, "k", "d", work, buckets=4)
-    expected = [("a", "x", d1), ("b", "y2", d2), ("b", "y3", d2), ("c", "w", d2)]
-    assert_same_rows(read_current(spark, table).select("k", "v", "d").collect(), expected)
+    merge_latest(first, table, "k", "d", buckets=4, seen_as="seen")
+    merge_latest(second, table, "k", "d", buckets=4, seen_as="seen")
+    merge_latest(second, table, "k", "d", buckets=4, seen_as="seen")
+    expected = [("a", "x", d1, (d1,)), ("b", "y2", d2, (d1, d2)), ("b", "y3", d2, (d1, d2)), ("c", "w", d2, (d2,))]
+    assert_same_rows(read_current(spark, table).select("k", "v", "d", "seen").collect(), expected)
+
+
+def test_a_merge_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch):
+    table, schema = fresh(tmp_path, "cur"), "k string, v int"
+    merge_latest(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, "k", "v", buckets=2)
+    newer = spark.createDataFrame([("a", 2), ("b", 2), ("c", 2)], schema)
+
+    def lost(*args, **kwargs):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(type(newer.write), "json", lost)
+        merge_latest(newer, table, "k", "v", buckets=2)
+    before = read_current(spark, table)
+    assert_same_rows(before.collect(), [("a", 1), ("b", 1)])
+    merge_latest(newer, table, "k", "v", buckets=2)
+    assert_same_rows(before.collect(), [("a", 1), ("b", 1)])
+    assert_same_rows(read_current(spark, table).collect(), [("a", 2), ("b", 2), ("c", 2)])
 
 
 def test_ledger_latest_prefers_newest_ingestion(spark):

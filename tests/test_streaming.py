@@ -8,6 +8,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from vigie.schemas import COMPLAINT_HISTORY
@@ -35,7 +36,7 @@ def test_facility_counts_stream(spark, tmp_path, output):
 
     def run():
         stream = S.read_landing_stream(spark, landing, COMPLAINT_HISTORY, files_per_batch=1)
-        S.run_facility_counts(stream, f"{work}/result", f"{work}/checkpoint", f"{work}/sink", 2, output)
+        S.run_facility_counts(stream, f"{work}/result", f"{work}/checkpoint", 2, output)
 
     first.coalesce(1).write.mode("append").parquet(landing)
     run()
@@ -52,19 +53,22 @@ def test_incremental_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     d1, d2 = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
     # Made-up complaints, including an exact copy within one load.
     first = load(spark, [("c1", "750000001", "2024-01-02"), ("c1", "750000001", "2024-01-02")], d1)
+    late = load(spark, [("c3", "750000001", None)], d1)
     second = load(spark, [("c2", "750000002", "2024-03-04")], d2)
 
     def run():
         stream = S.read_landing_stream(spark, landing, COMPLAINT_HISTORY, files_per_batch=1)
         S.run_incremental_ingest(stream, str(base / "history"), str(base / "ledger"), str(base / "checkpoint"), "sirec")
 
-    first.coalesce(1).write.mode("append").parquet(landing)
+    # The first load comes in three files, the last of them after a restart.
+    first.repartition(2, "date_ingestion", F.monotonically_increasing_id()).write.mode("append").parquet(landing)
     run()
+    late.coalesce(1).write.mode("append").parquet(landing)
     second.coalesce(1).write.mode("append").parquet(landing)
     run()
     run()
     history = spark.read.parquet(str(base / "history"))
     got = history.groupBy("date_ingestion").count().collect()
-    assert_same_rows(got, [(d1, 2), (d2, 1)])
+    assert_same_rows(got, [(d1, 3), (d2, 1)])
     ledger = spark.read.parquet(str(base / "ledger")).select("file_type", "extracted_date").collect()
     assert_same_rows(ledger, [("sirec", d1), ("sirec", d2)])

@@ -19,6 +19,7 @@ from vigie.plans import facilities as FAC
 from vigie.plans import graphs as G
 from vigie.plans import incidents as I
 from vigie.plans import inspections as M
+from vigie.plans import daily_run
 from vigie.plans import publish as P
 from vigie.schemas import (
     COMPLAINTS_CONTRACT,
@@ -130,8 +131,8 @@ def closure_delay_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per reason a complaint row would break or escape the report, and clean rows."""
-    return CA.quarantine_summary(_t(spark, tables_dir, "complaint_history"))
+    """Set apart the rows that would break or escape the complaint report, and count them by reason."""
+    return CA.store_quarantine(_t(spark, tables_dir, "complaint_history"), scratch_dir(spark, "complaint_quarantine"))
 
 
 def feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,9 +360,16 @@ def ledger_latest_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.ledger_latest_dates(_t(spark, tables_dir, "file_ledger"))
 
 
-def file_date_ledger(spark: SparkSession, tables_dir: str, ingested_at: dt.datetime | None = None) -> DataFrame:
-    """Ledger rows for landed feed files, dated from their names."""
-    return landing.file_date_ledger(_t(spark, tables_dir, "landing_files"), ingested_at or dt.datetime.now())
+def file_date_ledger(
+    spark: SparkSession, tables_dir: str, ingested_at: dt.datetime | None = None, ledger_path: str | None = None
+) -> DataFrame:
+    """Record landed feed files, dated from their names, in a ledger and return their rows.
+
+    Without ``ledger_path`` the ledger is a fresh one in a scratch folder.
+    """
+    ingested_at = ingested_at or dt.datetime.now()
+    rows = landing.file_date_ledger(_t(spark, tables_dir, "landing_files"), ingested_at)
+    return landing.record_files(rows, ledger_path or scratch_dir(spark, "file_date_ledger"), ingested_at)
 
 
 def daily_feed_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,3 +412,24 @@ def publish_reports(
         spark, _histories(spark, tables_dir), _t(spark, tables_dir, "file_ledger"), out_path or f"{work}/out", f"{work}/work", today
     )
 
+
+
+def daily_file_run(
+    spark: SparkSession, tables_dir: str, today: dt.date | None = None, store_path: str | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Load the delivered CSV files of all feeds, then publish the reports from the extended histories.
+
+    Loaded rows, ledger rows and the outcome of every file are kept in
+    ``store_path``; without it they go to a fresh scratch folder, like the exports.
+    """
+    work = scratch_dir(spark, "daily_file_run")
+    return daily_run.daily_file_run(
+        spark,
+        _t(spark, tables_dir, "feed_files"),
+        _histories(spark, tables_dir),
+        _t(spark, tables_dir, "file_ledger"),
+        store_path or f"{work}/store",
+        out_path or f"{work}/out",
+        f"{work}/work",
+        today,
+    )

@@ -1,10 +1,11 @@
 """Upserts into a current-state table kept as Parquet.
 
-The table is partitioned by a hash bucket of its key. Merging a batch only
-reads and rewrites the buckets the batch touches (dynamic partition
-overwrite), the way table formats rewrite the files a MERGE touches; the other
-buckets are left alone, so a merge costs the size of the batch's buckets, not
-of the table.
+The table is divided by a hash of its key. A merge reads only the buckets its
+batch touches, writes each of them once into a new folder and then adds one
+small file that names the new folders. Readers follow the newest name of every
+bucket, so they see a merge as a whole or not at all: one that stops halfway
+leaves the table as it was, and earlier readers keep their files. Only one
+merge may run on a table at a time.
 
 Per key, the rows with the greatest version win and rows of equal version are
 kept together (exact copies collapse). Merging the same batch twice therefore
@@ -16,7 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigie.operators.versions import current_rows
@@ -24,57 +25,54 @@ from vigie.operators.versions import current_rows
 BUCKET = "bucket"
 
 
-def _read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _folders(spark: SparkSession, table_path: str) -> tuple[dict[int, str], int]:
+    """The newest folder of every bucket, and the number of the last merge."""
+    try:
+        named = spark.read.schema("bucket int, merge bigint, folder string").json(f"{table_path}/merges")
+        rows = named.groupBy("bucket").agg(F.max(F.struct("merge", "folder")).alias("last")).collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = []
+    return {r.bucket: r.last.folder for r in rows}, max((r.last.merge for r in rows), default=0)
 
 
-def merge_latest(
-    batch: DataFrame,
-    table_path: str,
-    key: str,
-    version: str,
-    work_path: str,
-    buckets: int = 16,
-) -> None:
-    """Upsert ``batch`` into the table at ``table_path``.
+def merge_latest(batch: DataFrame, table_path: str, key: str, version: str, buckets: int = 16, seen_as: str | None = None) -> None:
+    """Upsert ``batch`` into the table at ``table_path``, which always has the same number of ``buckets``.
 
-    Rows with a NULL key are dropped. ``work_path`` is a folder on shared
-    storage for the merged buckets, which are written there first because a
-    table cannot be overwritten while it is being read.
+    Rows with a NULL key are dropped. With ``seen_as``, a column of this name
+    lists all versions in which batches held the key, replaced ones included.
     """
     spark = batch.sparkSession
-    incoming = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
-    # The table's schema is the incoming one: reading with it skips schema
-    # inference from file footers on every merge.
-    existing = _read_existing(spark, table_path, incoming.schema)
-    if existing is None:
-        candidates = incoming
-    else:
-        touched = incoming.select(BUCKET).distinct()
-        affected = existing.join(touched, BUCKET, "left_semi")
-        candidates = affected.unionByName(incoming.select(*existing.columns))
-    merged = current_rows(candidates, key, version, keep_null_keys=False).distinct()
-    staged = f"{work_path.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-    (
-        spark.read.schema(merged.schema).parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    incoming = batch.where(F.col(key).isNotNull())
+    if seen_as:
+        incoming = incoming.withColumn(seen_as, F.array(version))
+    known, last = _folders(spark, table_path)
+    touched = [r[0] for r in incoming.select(bucket_of(key, buckets)).distinct().collect()]
+    if not touched:
+        return
+    stored = [f"{table_path}/{known[b]}" for b in touched if b in known]
+    rows = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored)) if stored else incoming
+    if seen_as:
+        seen = F.flatten(F.collect_set(seen_as).over(Window.partitionBy(key)))
+        rows = rows.withColumn(seen_as, F.array_sort(F.array_distinct(seen)))
+    merged = current_rows(rows, key, version, keep_null_keys=False).distinct()
+    folder = f"data/{uuid.uuid4().hex}"
+    merged.withColumn(BUCKET, bucket_of(key, buckets)).write.partitionBy(BUCKET).parquet(f"{table_path}/{folder}")
+    names = spark.createDataFrame([(b, last + 1, f"{folder}/{BUCKET}={b}") for b in touched], "bucket int, merge bigint, folder string")
+    names.coalesce(1).write.mode("append").json(f"{table_path}/merges")
+
+
+def is_merged(spark: SparkSession, table_path: str) -> bool:
+    """Whether a merge has completed on the table."""
+    return bool(_folders(spark, table_path)[0])
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-state table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+    """The current-state table as its last completed merge left it."""
+    folders, _ = _folders(spark, table_path)
+    return spark.read.parquet(*[f"{table_path}/{f}" for f in folders.values()])

@@ -32,6 +32,7 @@ from vigie.plans.complaints import (
 )
 from vigie.operators.aggregates import count_distinct
 from vigie.schemas import CLOSED_STATUS, LOAD_DATE, OPEN_STATUSES, REASON_RULES, UNICODE_SPACES
+from vigie.sources.tables import store
 
 
 def exit_reason_trim(history: DataFrame) -> DataFrame:
@@ -245,12 +246,21 @@ def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
-def quarantine_summary(history: DataFrame) -> DataFrame:
+def store_quarantine(history: DataFrame, path: str) -> DataFrame:
+    """Write usable rows, unchanged, to ``path``/clean and the others with their reasons to ``path``/quarantine.
+
+    Returns the quarantine summary of the written tables: rows per reason (zero included) and clean rows.
+    """
+    clean, quarantined = split_quarantine(history)
+    clean, quarantined = store(clean, f"{path}/clean"), store(quarantined, f"{path}/quarantine")
+    return quarantine_summary(quarantined.select("reasons").unionByName(clean.select(F.array().cast("array<string>").alias("reasons"))))
+
+
+def quarantine_summary(flagged: DataFrame) -> DataFrame:
     """Rows carrying each quarantine reason (zero included) and the clean rows.
 
     One pass with conditional counts, then an unpivot of the single result row.
     """
-    flagged = quarantine_reasons(history.select(NUMBER, FACILITY, RECEIVED, STATUS))
     counts = flagged.agg(
         *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in QUARANTINE_REASONS],
         F.count_if(F.size("reasons") == 0).alias("clean"),

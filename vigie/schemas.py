@@ -152,11 +152,19 @@ REGISTRY_SCHEMA = _schema(
 )
 
 # Declared schema of every table a job reads.
+FEED_FILE_SCHEMA = T.StructType([
+    T.StructField("file_id", BIGINT, True),
+    T.StructField("file_name", STRING, True),
+    T.StructField("delivered_on", DATE, True),
+    T.StructField("content", STRING, True),
+])
+
 TABLE_SCHEMAS = {
     **HISTORY_SCHEMAS,
     "file_ledger": LEDGER_SCHEMA,
     "landing_files": LANDING_SCHEMA,
     "facility_registry": REGISTRY_SCHEMA,
+    "feed_files": FEED_FILE_SCHEMA,
 }
 
 # Entity key of each feed: the number that identifies a record across loads.

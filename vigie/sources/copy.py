@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigie.sources.csv import read_csv_feed
+from vigie.sources.deliveries import read_csv_feed
 
 
 class MissingSource(Exception):

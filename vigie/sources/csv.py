@@ -51,8 +51,3 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """Read an export back with every column as text, NULL and empty kept apart."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
-
-
-def read_csv_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV feed with its declared schema; types are never inferred."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,21 @@ def header_to_name(header: Column) -> Column:
     return F.substring(s, 1, MAX_NAME_LENGTH)
 
 
+def name_of(header: str) -> str:
+    """The name :func:`header_to_name` gives a single header."""
+    s = header.lower()
+    for lig, plain in LIGATURES:
+        s = s.replace(lig, plain)
+    s = re.sub("[^a-z0-9]+", "_", s.translate(str.maketrans(ACCENTED, PLAIN)))
+    return s.strip("_")[:MAX_NAME_LENGTH]
+
+
 def normalize_headers(headers: DataFrame, column: str = "header") -> DataFrame:
     """(header, name) for every header; raises :class:`HeaderCollision` when two
-    distinct headers give one name."""
+    headers give one name, be they equal or not."""
     named = headers.select(F.col(column).alias("header"), header_to_name(F.col(column)).alias("name"))
     clashes = (
-        named.groupBy("name").agg(F.countDistinct("header").alias("n")).where(F.col("n") > 1).select("name").limit(10).collect()
+        named.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("name").limit(10).collect()
     )
     if clashes:
         raise HeaderCollision("headers collide on " + ", ".join(r["name"] for r in clashes))

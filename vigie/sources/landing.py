@@ -113,6 +113,17 @@ def file_date_ledger(listing: DataFrame, ingested_at) -> DataFrame:
     )
 
 
+def record_files(rows: DataFrame, ledger_path: str, ingested_at: dt.datetime) -> DataFrame:
+    """Append the ledger rows of one ingestion to the ledger and read them back.
+
+    Each ingestion has a folder of its own, named after its time: repeating it
+    replaces its rows, and those of other ingestions stay.
+    """
+    path = f"{ledger_path.rstrip('/')}/ingestion={ingested_at:%Y%m%dT%H%M%S%f}"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[Column], columns: list[str], count_as: str | None = None) -> DataFrame:
     """Per ``key``, the row that is greatest by ``order``, reduced to ``columns``.
 

@@ -18,6 +18,7 @@ TABLES = [
     "file_ledger",
     "landing_files",
     "facility_registry",
+    "feed_files",
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigie.functions import pad_facility_id, parse_iso_date, valid_facility_length, year_prefix
-from vigie.operators.merge import merge_latest
+from vigie.operators.merge import is_merged, merge_latest, read_current
 from vigie.schemas import LOAD_DATE
 from vigie.sources.landing import ledger_order, local_time, match_feeds
 
@@ -58,7 +58,7 @@ def _state_settings(spark: SparkSession, partitions: int | None):
                 spark.conf.set(key, value)
 
 
-def upsert_sink(result_path: str, keys: list[str], work_path: str):
+def upsert_sink(result_path: str, keys: list[str]):
     """foreachBatch sink that upserts a streaming aggregate's updated groups.
 
     Each micro-batch in update mode carries the new values of the groups it
@@ -68,7 +68,7 @@ def upsert_sink(result_path: str, keys: list[str], work_path: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("__key", F.struct(*keys)).withColumn("__batch", F.lit(batch_id).cast("long"))
-        merge_latest(rows, result_path, "__key", "__batch", f"{work_path}/batch-{batch_id}")
+        merge_latest(rows, result_path, "__key", "__batch")
 
     return write
 
@@ -90,15 +90,15 @@ def snapshot_sink(result_path: str):
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
     """The result table written by :func:`snapshot_sink` or :func:`upsert_sink`."""
-    df = spark.read.parquet(result_path)
-    return df.drop("__key", "__batch", "bucket")
+    df = read_current(spark, result_path) if is_merged(spark, result_path) else spark.read.parquet(result_path)
+    return df.drop("__key", "__batch")
 
 
-def _aggregate_sink(aggregate: DataFrame, keys: list[str], result_path: str, work_path: str, output: str):
+def _aggregate_sink(aggregate: DataFrame, keys: list[str], result_path: str, output: str):
     """Start-ready writer of a streaming aggregate in ``complete`` or ``update`` mode."""
     if output == "complete":
         return aggregate.writeStream.outputMode("complete").foreachBatch(snapshot_sink(result_path))
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, keys, work_path))
+    return aggregate.writeStream.outputMode("update").foreachBatch(upsert_sink(result_path, keys))
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -129,13 +129,12 @@ def run_facility_counts(
     stream: DataFrame,
     result_path: str,
     checkpoint: str,
-    work_path: str,
     state_partitions: int | None = None,
     output: str = "complete",
 ) -> None:
     """Run :func:`facility_counts`; ``output="update"`` upserts only changed groups."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(_aggregate_sink(facility_counts(stream), ["facility_id", "year"], result_path, work_path, output), checkpoint)
+        _run(_aggregate_sink(facility_counts(stream), ["facility_id", "year"], result_path, output), checkpoint)
 
 
 # --- weekly incident windows ------------------------------------------------
@@ -166,14 +165,13 @@ def run_incident_weekly(
     stream: DataFrame,
     result_path: str,
     checkpoint: str,
-    work_path: str,
     state_partitions: int | None = None,
     output: str = "complete",
 ) -> None:
     """Run :func:`incident_weekly`; ``output="update"`` upserts only changed groups."""
     keys = ["week_start", "famille_principale"]
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(_aggregate_sink(incident_weekly(stream), keys, result_path, work_path, output), checkpoint)
+        _run(_aggregate_sink(incident_weekly(stream), keys, result_path, output), checkpoint)
 
 
 # --- current state of each incident report ------------------------------------
@@ -181,7 +179,7 @@ def run_incident_weekly(
 CURRENT_INCIDENT_COLUMNS = ["numero_sivss", "etat", "date_reception", "date_cloture", LOAD_DATE]
 
 
-def run_current_incidents(stream: DataFrame, table_path: str, checkpoint: str, work_path: str) -> None:
+def run_current_incidents(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Upsert every micro-batch into the current-state table of incident reports.
 
     Per report number, rows of the latest load replace earlier ones. The merge
@@ -189,9 +187,7 @@ def run_current_incidents(stream: DataFrame, table_path: str, checkpoint: str, w
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            batch.select(*CURRENT_INCIDENT_COLUMNS), table_path, "numero_sivss", LOAD_DATE, f"{work_path}/batch-{batch_id}"
-        )
+        merge_latest(batch.select(*CURRENT_INCIDENT_COLUMNS), table_path, "numero_sivss", LOAD_DATE)
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
 
@@ -211,13 +207,12 @@ def run_ledger_latest(
     stream: DataFrame,
     result_path: str,
     checkpoint: str,
-    work_path: str,
     state_partitions: int | None = None,
     output: str = "complete",
 ) -> None:
     """Run :func:`ledger_latest`; one row per file type."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(_aggregate_sink(ledger_latest(stream), ["file_type"], result_path, work_path, output), checkpoint)
+        _run(_aggregate_sink(ledger_latest(stream), ["file_type"], result_path, output), checkpoint)
 
 
 # --- landing folder watch ----------------------------------------------------------
@@ -240,13 +235,12 @@ def run_landing_pickup(
     feeds: DataFrame,
     result_path: str,
     checkpoint: str,
-    work_path: str,
     state_partitions: int | None = None,
     output: str = "complete",
 ) -> None:
     """Run :func:`landing_pickup`; one row per feed target."""
     with _state_settings(stream.sparkSession, state_partitions):
-        _run(_aggregate_sink(landing_pickup(stream, feeds), ["target"], result_path, work_path, output), checkpoint)
+        _run(_aggregate_sink(landing_pickup(stream, feeds), ["target"], result_path, output), checkpoint)
 
 
 # --- exactly-once ingestion into history ---------------------------------------------
@@ -259,8 +253,9 @@ def run_incremental_ingest(
 
     The history is a file sink: its commit log makes each micro-batch visible
     exactly once, even when a batch is retried. A second query over the same
-    files writes one ledger row per load date and micro-batch, each batch into
-    its own folder, so a retried batch overwrites its own rows only.
+    files keeps one ledger row per load date, however many files and
+    micro-batches the load comes in: a later part of a load, or a retried
+    batch, replaces the row of its load date, whose time is then the last one.
     """
     _run(
         stream.writeStream.format("parquet").partitionBy(LOAD_DATE).option("path", history_path),
@@ -273,6 +268,7 @@ def run_incremental_ingest(
             F.col(LOAD_DATE).alias("extracted_date"),
             local_time(dt.datetime.now()).alias("ingestion_timestamp"),
         )
-        rows.write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
+        replacing = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy("extracted_date").parquet(ledger_path)
 
     _run(stream.writeStream.foreachBatch(ledger_rows), f"{checkpoint}/ledger")
