@@ -13,9 +13,13 @@ import pytest
 
 from helpers import assert_same_rows, duck_rows
 from vigie import jobs
+from vigie.plans import followup_sql
 from vigie.plans import oracle_sql as sql
 
 CASES = {
+    "signals_since_inspection": followup_sql.SIGNALS_SINCE_INSPECTION_SQL,
+    "complaints_around_visits": followup_sql.COMPLAINTS_AROUND_VISITS_SQL,
+    "incident_episodes": followup_sql.INCIDENT_EPISODES_SQL,
     "complaints_report": sql.COMPLAINTS_REPORT_SQL,
     "complaints_audit_report": sql.COMPLAINTS_AUDIT_REPORT_SQL,
     "complaint_reason_counts": sql.COMPLAINT_REASON_COUNTS_SQL,

@@ -174,6 +174,8 @@ def test_normalize_headers(spark):
     }
     with pytest.raises(HeaderCollision):
         normalize_headers(spark.createDataFrame([("Thème",), ("theme",)], "header string"))
+    with pytest.raises(HeaderCollision):
+        normalize_headers(spark.createDataFrame([("Thème",), ("Thème",)], "header string"))
 
 
 def test_copy_source_falls_back_to_csv_and_fails_without_either(spark, tmp_path):

@@ -37,6 +37,12 @@ def try_parse_iso_date(c: Column | str) -> Column:
     return F.when(head.rlike(ISO_TEXT), head.try_cast("date"))
 
 
+def try_parse_day_first_date(c: Column | str) -> Column:
+    """The first ten characters read as ``DD/MM/YYYY``; NULL unless they name a real date."""
+    head = F.substring(_col(c), 1, 10)
+    return F.when(head.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), day_first_to_iso(head).try_cast("date"))
+
+
 def is_iso_date_text(c: Column | str) -> Column:
     """True when the whole text is ``YYYY-MM-DD`` and names a real date."""
     c = _col(c)

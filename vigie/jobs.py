@@ -9,6 +9,7 @@ those write under a fresh folder inside the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,13 @@ from vigie.operators import quality
 from vigie.plans import complaint_analyses as CA
 from vigie.plans import complaints as C
 from vigie.plans import facilities as FAC
+from vigie.plans import followup
 from vigie.plans import graphs as G
 from vigie.plans import incidents as I
 from vigie.plans import inspections as M
 from vigie.plans import daily_run
 from vigie.plans import publish as P
+from vigie.plans import reason_suggestions
 from vigie.schemas import (
     COMPLAINTS_CONTRACT,
     COPY_TARGETS,
@@ -433,3 +436,30 @@ def daily_file_run(
         f"{work}/work",
         today,
     )
+
+
+# --- follow-up of complaints and inspections ----------------------------------
+
+
+def signals_since_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints and serious incidents of each facility since its last visit, to choose inspection targets."""
+    names = ("complaint_history", "incident_history", "mission_history", "facility_registry")
+    return followup.signals_since_inspection(*[_t(spark, tables_dir, name) for name in names])
+
+
+def complaints_around_visits(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Complaints about the inspected facility before and after each visit, to see whether inspections help."""
+    return followup.complaints_around_visits(_t(spark, tables_dir, "mission_history"), _t(spark, tables_dir, "complaint_history"), days)
+
+
+def incident_episodes(spark: SparkSession, tables_dir: str, gap_days: int = 7) -> DataFrame:
+    """Runs of incident reports of one family at one facility, such as an outbreak."""
+    return followup.incident_episodes(_t(spark, tables_dir, "incident_history"), gap_days)
+
+
+def suggest_missing_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested reason codes for complaints without one; logs how well they do on held-back complaints."""
+    history = _t(spark, tables_dir, "complaint_history")
+    suggestions, quality = reason_suggestions.suggest_missing_reasons(history, scratch_dir(spark, "reason_suggestions"))
+    logging.getLogger(__name__).info("suggested reasons: %s", quality)
+    return suggestions
