@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigie.llm.batches import by_bytes
+from vigie.sources.tables import store
 
 #: Words whose ids a Python worker remembers before it starts over, about 200 MB.
 REMEMBERED = 1_000_000
@@ -312,4 +313,10 @@ def pack_documents(
     and those with a NULL doc_id or text included; an empty table gives no
     rows. Columns other than doc_id and text are ignored.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_path, capacity, end_id, with_ids), work_path, capacity, share)
+    pieces = token_pieces(docs, tokenizer_path, capacity, end_id, with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, work_path, capacity, share)
+    # Packing tasks hold many pieces at a time, so the ids stay behind and join their places afterwards.
+    pieces = store(pieces.withColumn("number", F.monotonically_increasing_id()), f"{work_path}/tokens")
+    places = pack_pieces(pieces.select("number", "length"), work_path, capacity, share)
+    return pieces.join(places.drop("length"), "number").drop("number")

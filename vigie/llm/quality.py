@@ -2,16 +2,14 @@
 
 Hand-written rules look at simple signals of a text and vote for good or for
 junk, or abstain. No rule is trusted outright: expectation-maximisation over
-all documents estimates how often each rule votes which way on good and on
-junk documents, and every document gets the posterior probability of being
-good. The vote patterns are counted first, so the estimation sees at most
+all documents estimates how often each rule votes which way on good documents
+and on those with each kind of flaw, and every document gets the posterior
+probability of being good. The vote patterns are counted first, so the estimation sees at most
 3^rules distinct patterns however many documents there are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +19,8 @@ from vigie.llm.text import words
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 ROUNDS = 200
+#: Share of good documents that a rule calls junk, as believed before any is seen.
+FALSE_ALARMS = 0.01
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
@@ -96,30 +96,41 @@ def quality_votes() -> dict[str, Column]:
     }
 
 
-def fit_vote_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> tuple[float, np.ndarray]:
-    """Estimate rule behaviour from vote patterns by expectation-maximisation.
+def good_chances(patterns: np.ndarray, counts: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+    """Probability of being good for each vote pattern, by expectation-maximisation.
 
     ``patterns`` is (patterns, rules) with votes -1, 0 and 1, ``counts`` the
-    documents showing each. Returns the share of good documents and, per rule
-    and vote, the log of how much likelier good documents cast that vote than
-    junk ones. The search starts from the belief that a junk vote usually
-    means junk.
+    documents showing each. A document is good or has a main flaw, and every
+    rule sees one kind of flaw; good votes of other rules do not excuse it.
+    Estimated are the share of each kind and how often every rule votes which
+    way on it, so rules that repeat each other share one kind. On good
+    documents a rule is believed to be wrong ``FALSE_ALARMS`` of the time; this
+    belief weighs as much as the documents, so that no flaw, however common,
+    becomes normal. A pattern without a junk vote is always good.
     """
-    if not len(counts):
-        return 0.5, np.zeros((patterns.shape[1], 3))
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
-    hot = np.stack([patterns == v for v in (-1, 0, 1)], axis=2)
+    found, rules = patterns.shape
+    if not found:
+        return np.zeros(0)
+    total, junk = counts.sum(), patterns < 0
+    hot = np.stack([patterns == v for v in (-1, 0, 1)], axis=2).astype(float)
+    belief = np.full((rules + 1, rules, 3), 1 / 3)
+    belief[0] = (1 + total) * np.array([FALSE_ALARMS, (1 - FALSE_ALARMS) / 2, (1 - FALSE_ALARMS) / 2])
+    kinds = np.vstack([np.where(junk.any(axis=1), 0.1, 1.0), junk.T])
+    kinds /= kinds.sum(axis=0)
     for _ in range(rounds):
-        weight = np.stack([counts * (1 - good), counts * good])
-        votes = np.einsum("cp,prv->crv", weight, hot) + 0.5
+        weight = kinds * counts
+        votes = np.einsum("kp,prv->krv", weight, hot) + belief
         logs = np.log(votes / votes.sum(axis=2, keepdims=True))
-        prior = (weight[1].sum() + 0.5) / (counts.sum() + 1)
-        odds = np.log(prior / (1 - prior)) + np.einsum("prv,rv->p", hot, logs[1] - logs[0])
-        updated = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        if np.abs(updated - good).max() < 1e-6:
+        for rule in range(rules):
+            logs[rule + 1, rule] = 0, -np.inf, -np.inf
+        share = np.log((weight.sum(axis=1) + 1) / (total + rules + 1))
+        score = share[:, None] + np.stack([sum(k[r, patterns[:, r] + 1] for r in range(rules)) for k in logs])
+        updated = np.exp(score - score.max(axis=0))
+        updated /= updated.sum(axis=0)
+        if np.abs(updated - kinds).max() < 1e-6:
             break
-        good = updated
-    return float(prior), logs[1] - logs[0]
+        kinds = updated
+    return kinds[0]
 
 
 def judge_quality(docs: DataFrame, work_path: str, threshold: float = 0.5) -> DataFrame:
@@ -140,18 +151,18 @@ def judge_quality(docs: DataFrame, work_path: str, threshold: float = 0.5) -> Da
     signals = spark.read.schema(signals.schema).parquet(path)
 
     rules = quality_votes()
-    seen = signals.groupBy(*[v.alias(r) for r, v in rules.items()]).count().collect()
-    patterns = np.array([r[:-1] for r in seen], dtype=int).reshape(-1, len(rules))
-    prior, weights = fit_vote_model(patterns, np.array([r[-1] for r in seen], dtype=float))
-
-    terms = [
-        F.when(vote < 0, float(w[0])).when(vote > 0, float(w[2])).otherwise(float(w[1]))
-        for vote, w in zip(rules.values(), weights)
-    ]
-    odds = reduce(lambda a, b: a + b, terms, F.lit(float(np.log(prior / (1 - prior)))))
+    votes = F.concat_ws(",", *[v.cast("string") for v in rules.values()])
+    signals = signals.withColumn("votes", votes)
+    seen = signals.groupBy("votes").count().collect()
+    patterns = np.array([r["votes"].split(",") for r in seen], dtype=int).reshape(-1, len(rules))
+    chances = good_chances(patterns, np.array([r["count"] for r in seen], dtype=float))
+    # At most 3^rules rows, however many documents there are.
+    known = spark.createDataFrame([(r["votes"], float(c)) for r, c in zip(seen, chances)], "votes string, p_good double")
+
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        signals.withColumn("base_failed", failed)
-        .withColumn("p_good", 1 / (1 + F.exp(-odds)))
+        signals.join(F.broadcast(known), "votes")
+        .drop("votes")
+        .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
     )
