@@ -20,10 +20,20 @@ from vigie.llm.toxicity import score_toxicity, train_toxicity
 from vigie.sources.tables import read_table, scratch_dir, store
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all columns but the text in ``row``, where no column that a stage adds can replace them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _whole(kept: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again."""
+    return kept.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Documents that the toxicity classifier does not reject; those without a text stay, repeated rows stay repeated."""
     labels = read_table(spark, tables_dir, "labels").where(~jobs.held_out("doc_id"))
-    return score_toxicity(docs, *train_toxicity(docs, labels)).where("predicted = 0").select(*docs.columns)
+    return _whole(score_toxicity(_apart(docs), *train_toxicity(docs, labels)).where("predicted = 0"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,18 +46,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a benchmark passage."""
-    return find_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    """Documents without a benchmark passage; those without a text stay, repeated rows stay or go together."""
+    found = find_leaks(_apart(docs), read_table(spark, tables_dir, "benchmark"))
+    return _whole(found.where(F.size("leaks") == 0), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and ``n_chars`` to match."""
-    clean = scan_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
+    """All documents, with a mark in place of each secret and ``n_chars``, if they have it, to match."""
+    clean = _whole(scan_secrets(_apart(docs)).withColumn("text", redact(F.col("text"), F.col("secrets"))), docs.columns)
+    if "n_chars" not in docs.columns:
+        return clean
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 4096."""
+    """Token ids of all documents, placed in sequences of 4096; an empty text is an end token."""
     return pack_documents(docs, jobs.tokenizer_path("word_bpe_49k.json"), scratch_dir(spark, "packing"))
 
 
