@@ -289,3 +289,20 @@ def test_packing(make_docs, odd_pairs, tokenizers, tmp_path):
         ends = [0] + [offset + length for offset, length in sorted(places)]
         assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 512
     assert len(sequences) <= 1.03 * sum(r.length for r in rows) / 512 + 1
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_rows_without_an_id_take_nothing_from_others(make_docs, tmp_path, parts):
+    text = prose(1, 60)
+    docs = make_docs([(None, text), (5, text), (None, text)]).repartition(parts)
+    assert not any(r.spans for r in find_repeated_text(docs, str(tmp_path / "work")).collect())
+
+
+def test_repeated_text_of_random_overlaps(make_docs, tmp_path):
+    draw = random.Random(5)
+    passages = [prose(200 + i, 60) for i in range(6)]
+    cut = lambda p: p[draw.randrange(len(p) // 2) :][: draw.randrange(20, 300)]
+    pairs = [(i, "".join(cut(draw.choice(passages)) for _ in range(draw.randrange(1, 8)))) for i in range(60)]
+    rows = find_repeated_text(make_docs(pairs), str(tmp_path / "work")).collect()
+    found = {r.doc_id: (r.n_bytes, sum(s.end - s.start for s in r.spans), len(r.spans), r.kept_sha256) for r in rows}
+    assert found == repeated_by_hand(pairs)

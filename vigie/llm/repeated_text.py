@@ -12,7 +12,8 @@ no machine. Three ideas of suffix sorting by bucket pointers remain:
   identifier inside a string. Equal strings choose the same place, which stands
   for all strings around it. About one byte in 35 is such an anchor.
 - Buckets that hold one entry are finished. Buckets whose entries agree in all
-  bytes around the anchor are too; only the rest is refined byte by byte.
+  bytes around the anchor are too. The rest is refined by the identifiers of the
+  bytes further left and right, and at last string by string inside each bucket.
 
 Identifiers have 64 bits and depend on content alone, so tasks agree on them
 without exchanging anything.
@@ -26,10 +27,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigie.llm.batches import _BASE, _VALUES, SLICE_BYTES, by_bytes, mixed, text_bytes
+from vigie.llm.batches import _BASE, _VALUES, by_bytes, mixed, text_bytes
 from vigie.sources.tables import store
 
 #: Bytes of an anchor: a power of two.
@@ -57,10 +58,14 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[np.ndarray]:
-    """Rows (text, first string, strings, anchor's bucket, bucket of all bytes around it).
+    """Rows (text, first string, strings, anchor's bucket, bucket of all bytes around it, left, right).
 
     A run is a series of successive strings of one text with the same anchor.
+    ``left`` and ``right`` are 8 bits of the buckets half a string's slack before
+    and after the anchor, 0 where no string of the run reaches so far. Every
+    string reaches one of them, so runs that share a string agree in one.
     """
+    half = (length - ANCHOR) // 2
     for at in range(0, max(0, len(data) - length + 1), _CHUNK):
         ids = bucket_ids(data[at : at + _CHUNK + length - 1])
         marked = (ids & ~_PLACE) | np.arange(len(ids), dtype=np.uint64)
@@ -78,11 +83,17 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator
         for k in range(-(-length // ANCHOR)):
             around = mixed(around + ids[np.minimum(starts + k * ANCHOR, last)])
             around = mixed(around + ids[np.maximum(last - k * ANCHOR, starts)])
-        yield np.stack([text, starts + at - bounds[text], ends - starts, ids[place].view(np.int64), around.view(np.int64)])
+        side = lambda places: (ids[np.clip(places, 0, len(ids) - 1)] % np.uint64(255)).astype(np.int64) + 1
+        left = np.where(place - starts >= half, side(place - half), 0)
+        right = np.where(place - (ends - 1) <= half, side(place + half), 0)
+        yield np.stack([text, starts + at - bounds[text], ends - starts, ids[place].view(np.int64), around.view(np.int64), left, right])
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, strings, bucket, around, repeated): runs of all documents.
+    """(doc_id, first, extent, bucket, around): runs of all documents.
+
+    ``extent`` packs what is small: minus the number of strings of a repeated
+    run, else the number of strings, ``left`` and ``right``, 8 bits each.
 
     Of runs that agree in all bytes, each batch keeps the earliest; the others
     are marked as repeated at once, so a passage found everywhere is sent once
@@ -96,7 +107,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             parts = list(anchored_runs(data, bounds, length))
             if not parts:
                 continue
-            text, first, strings, bucket, around = np.concatenate(parts, axis=1)
+            text, first, strings, bucket, around, left, right = np.concatenate(parts, axis=1)
             rank = pc.rank(batch.column("doc_id"), tiebreaker="dense").to_numpy().astype(np.int64)
             order = np.lexsort((first, rank[text], around))
             heads = np.flatnonzero(np.append(True, around[order[1:]] != around[order[:-1]]))
@@ -108,55 +119,53 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
             if len(joined):
                 strings = np.add.reduceat(strings, joined)
             text, first, repeated = text[joined], first[joined], repeated[joined]
+            extent = np.where(repeated, -strings, strings | left[joined] << 8 | right[joined] << 16)
             own = mixed((rank[text] * 1_000_003 + first).astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text)),
                     pa.array(first.astype(np.int32)),
-                    pa.array(strings.astype(np.int32)),
+                    pa.array(extent.astype(np.int32)),
                     pa.array(np.where(repeated, own, bucket[joined])),
-                    pa.array(np.where(repeated, own, around[joined])),
-                    pa.array(repeated),
+                    pa.array(np.where(repeated, 0, around[joined])),
                 ],
-                ["doc_id", "first", "strings", "bucket", "around", "repeated"],
+                ["doc_id", "first", "extent", "bucket", "around"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(find, f"doc_id {kind}, first int, strings int, bucket long, around long, repeated boolean")
+    return docs.mapInArrow(find, f"doc_id {kind}, first int, extent int, bucket long, around long")
 
 
-def _strings(pieces: DataFrame, length: int) -> DataFrame:
-    """(string, doc_id, first): hash and place of every string inside the pieces."""
+def _shared(runs: DataFrame) -> DataFrame:
+    """(doc_id, first, strings, open, bucket): runs that repeat earlier ones, or may do so in part.
 
-    def find(batches):
-        for batch in by_bytes(batches, "bytes", SLICE_BYTES // 8):
-            data, bounds = text_bytes(batch.column("bytes"))
-            counts = np.maximum(np.diff(bounds) - length + 1, 0)
-            row = np.repeat(np.arange(len(counts)), counts)
-            inside = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-            sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * np.cumprod(np.full(len(data), _BASE, np.uint64))))
-            back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-            at = bounds[:-1][row] + inside
-            strings = mixed((sums[at + length] - sums[at]) * back[at])
-            first = (batch.column("first").to_numpy()[row] + inside).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(strings.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first)], ["string", "doc_id", "first"]
-            )
-
-    kind = pieces.schema["doc_id"].dataType.simpleString()
-    return pieces.mapInArrow(find, f"string long, doc_id {kind}, first int")
+    A run repeats another one that starts earlier and agrees in all bytes. It
+    stays ``open`` if a different run of its bucket has the same left or right side.
+    """
+    differ = lambda *by: f"min(around) over (partition by {', '.join(by)}) < max(around) over (partition by {', '.join(by)})"
+    later = "extent < 0 or rank() over (partition by bucket, around order by doc_id, first) > 1"
+    runs = runs.selectExpr("*", f"{differ('bucket')} as differ", f"{later} as later").where("later or differ")
+    runs = runs.selectExpr("*", "if(extent < 0, -extent, extent & 255) as strings", "extent >> 8 & 255 as left", "extent >> 16 & 255 as right")
+    sides = [f"{side} > 0 and {differ('bucket', side)}" for side in ("left", "right")]
+    runs = runs.selectExpr("doc_id", "first", "strings", f"not later and ({' or '.join(sides)}) as open", "later", "bucket")
+    return runs.where("later or open").drop("later")
 
 
 def _refine(pieces: DataFrame, length: int) -> DataFrame:
-    """(doc_id, first, strings): strings inside the pieces that also start earlier.
+    """(doc_id, first, strings): runs of strings inside the pieces that also start earlier.
 
-    The earliest place of each string is aggregated before anything is sent,
-    so a passage that many documents share needs no more memory than another.
+    Pieces are dealt out by bucket once. Equal strings have equal buckets, so
+    comparing single strings and joining them to runs again moves no more data.
     """
-    strings = _strings(pieces, length)
-    places = strings.groupBy("string").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.max(F.struct("doc_id", "first")).alias("latest"))
-    shared = places.where("earliest <> latest").select("string", "earliest")
-    return strings.join(shared, "string").where(F.struct("doc_id", "first") != F.col("earliest")).selectExpr("doc_id", "first", "1 as strings")
+    at = F.explode(F.sequence(F.lit(0), F.col("strings") - 1))
+    strings = pieces.repartition("bucket").select("bucket", "doc_id", "first", "bytes", at.alias("at"))
+    strings = strings.select("bucket", "doc_id", "first", "at", F.xxhash64(F.substring("bytes", F.col("at") + 1, F.lit(length))).alias("string"))
+    earlier = Window.partitionBy("bucket", "string").orderBy("doc_id", F.col("first") + F.col("at"))
+    again = strings.withColumn("place", F.rank().over(earlier)).where("place > 1")
+    found = again.groupBy("bucket", "doc_id", "first").agg(F.collect_set("at").alias("at"))
+    edge = lambda step: F.sort_array(F.array_except("at", F.transform("at", lambda x: x + step)))
+    runs = found.select("doc_id", "first", F.inline(F.arrays_zip(edge(1).alias("head"), edge(-1).alias("last"))))
+    return runs.selectExpr("doc_id", "first + head as first", "last - head + 1 as strings")
 
 
 def _merged(first: np.ndarray, strings: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -208,26 +217,21 @@ def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> Da
     One row per row of ``docs``: doc_id, n_bytes, spans (start and exclusive
     end of every maximal run of removed bytes, in UTF-8 bytes) and kept_sha256
     (of the bytes that remain). Strings never cross documents and are judged on
-    the input. NULL texts are empty, texts shorter than ``length`` stay whole,
-    and so do rows without a doc_id. Rows that share a doc_id count as one
+    the input. NULL texts are empty, texts shorter than ``length`` stay whole.
+    Rows without a doc_id stay whole too and are compared with no other row. Rows that share a doc_id count as one
     document and share their spans. Other columns are ignored.
     ``work_path`` is a fresh shared folder.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    runs = _runs(docs, length).selectExpr(
-        "*",
-        "min(around) over (partition by bucket) < max(around) over (partition by bucket) as differ",
-        "rank() over (partition by bucket, around order by doc_id, first) > 1 as later",
-    )
-    runs = runs.where("repeated or later or differ").selectExpr("doc_id", "first", "strings", "not (repeated or later) as open", "bucket")
-    by_doc = lambda r: r.where("doc_id is not null").groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings", "open", "bucket")).alias("runs"))
+    runs = _shared(_runs(docs.where("doc_id is not null"), length))
+    by_doc = lambda r: r.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings", "open", "bucket")).alias("runs"))
 
     done = store(_cut(docs.join(by_doc(runs), "doc_id", "left"), length), f"{work_path}/first_pass")
     result = ["doc_id", "n_bytes", "spans", "kept_sha256"]
     left = done.where("text is not null")
     data = F.col("text").cast("binary")
     pieces = left.select("doc_id", data.alias("data"), F.inline("runs")).where("open").select(
-        "doc_id", "first", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
+        "doc_id", "first", "strings", "bucket", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
     )
     refined = _refine(pieces, length)
     known = left.select("doc_id", F.inline("runs")).where("not open").select("doc_id", "first", "strings")
