@@ -180,35 +180,27 @@ def _merged(first: np.ndarray, strings: np.ndarray, length: int) -> list[tuple[i
 
 
 def _cut(rows: DataFrame, length: int) -> DataFrame:
-    """Result of each text given its ``runs``; with runs still ``open`` it also keeps the text."""
+    """Result of each text given its ``runs`` of repeated strings."""
 
     def cut(batches):
         for batch in by_bytes(batches):
             out = []
             for doc_id, text, runs in zip(*(batch.column(c) for c in ("doc_id", "text", "runs"))):
-                data, runs = (text.as_py() or "").encode(), runs.as_py() or []
-                if any(r["open"] for r in runs):
-                    out.append((doc_id.as_py(), len(data), None, None, text.as_py(), runs))
-                    continue
-                table = np.array([(r["first"], r["strings"]) for r in runs], np.int64).reshape(-1, 2)
+                data = (text.as_py() or "").encode()
+                table = np.array([(r["first"], r["strings"]) for r in runs.as_py() or []], np.int64).reshape(-1, 2)
                 spans, digest, at = _merged(table[:, 0], table[:, 1], length), hashlib.sha256(), 0
                 for start, end in spans:
                     digest.update(data[at:start])
                     at = end
                 digest.update(data[at:])
-                out.append((doc_id.as_py(), len(data), [{"start": a, "end": b} for a, b in spans], digest.hexdigest(), None, None))
+                out.append((doc_id.as_py(), len(data), [{"start": a, "end": b} for a, b in spans], digest.hexdigest()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
-    runs = pa.list_(pa.struct([("first", pa.int32()), ("strings", pa.int32()), ("open", pa.bool_()), ("bucket", pa.int64())]))
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     kind = rows.schema["doc_id"].dataType.simpleString()
     ids = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
-    schema = pa.schema([("doc_id", ids), ("n_bytes", pa.int64()), ("spans", spans), ("kept_sha256", pa.string()), ("text", pa.string()), ("runs", runs)])
-    return rows.mapInArrow(
-        cut,
-        f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string, text string, "
-        "runs array<struct<first:int,strings:int,open:boolean,bucket:long>>",
-    )
+    schema = pa.schema([("doc_id", ids), ("n_bytes", pa.int64()), ("spans", spans), ("kept_sha256", pa.string())])
+    return rows.mapInArrow(cut, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept_sha256 string")
 
 
 def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> DataFrame:
@@ -223,18 +215,16 @@ def find_repeated_text(docs: DataFrame, work_path: str, length: int = 100) -> Da
     ``work_path`` is a fresh shared folder.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    runs = _shared(_runs(docs.where("doc_id is not null"), length))
-    by_doc = lambda r: r.groupBy("doc_id").agg(F.collect_list(F.struct("first", "strings", "open", "bucket")).alias("runs"))
+    known = docs.where("doc_id is not null")
+    runs = store(_shared(_runs(known, length)), f"{work_path}/runs")
+    by_doc = lambda r, *columns: r.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("runs"))
 
-    done = store(_cut(docs.join(by_doc(runs), "doc_id", "left"), length), f"{work_path}/first_pass")
-    result = ["doc_id", "n_bytes", "spans", "kept_sha256"]
-    left = done.where("text is not null")
+    # Both joins deal the texts out by doc_id in the same way, so Spark moves them once.
     data = F.col("text").cast("binary")
-    pieces = left.select("doc_id", data.alias("data"), F.inline("runs")).where("open").select(
+    texts = known.join(by_doc(runs.where("open"), "first", "strings", "bucket"), "doc_id")
+    pieces = texts.select("doc_id", data.alias("data"), F.inline("runs")).select(
         "doc_id", "first", "strings", "bucket", F.substring("data", F.col("first") + 1, F.col("strings") + length - 1).alias("bytes")
     )
-    refined = _refine(pieces, length)
-    known = left.select("doc_id", F.inline("runs")).where("not open").select("doc_id", "first", "strings")
-    closed = known.unionByName(refined).selectExpr("doc_id", "first", "strings", "false as open", "0L as bucket")
-    rest = _cut(left.select("doc_id", "text").join(by_doc(closed), "doc_id", "left"), length)
-    return done.where("text is null").select(*result).unionByName(rest.select(*result))
+    repeated = runs.where("not open").select("doc_id", "first", "strings").unionByName(_refine(pieces, length))
+    found = known.join(by_doc(repeated, "first", "strings"), "doc_id", "left")
+    return _cut(found.unionByName(docs.where("doc_id is null"), allowMissingColumns=True), length)
