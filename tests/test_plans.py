@@ -8,6 +8,7 @@ import re
 import pytest
 
 from vigie import jobs
+from vigie.plans.complaint_analyses import feed_profile
 
 
 def plan_text(spark, df) -> str:
@@ -71,11 +72,19 @@ def test_missions_join_decisions_inside_window_partitions(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
 
 
-def test_audit_report_needs_no_self_join(spark, sf001):
+def test_audit_report_counts_totals_and_cells_in_one_scan(spark, sf001):
     text = plan_text(spark, jobs.complaints_audit_report(spark, sf001))
-    joins = re.findall(r"^\(\d+\) (\w*Join\w*)", text, re.M)
-    # Only the final attachment of cells to totals.
-    assert len(joins) == 1
+    assert not re.findall(r"^\(\d+\) (\w*Join\w*)", text, re.M)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+    # By complaint number, by key, by facility and year, by identifier.
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 4
+
+
+def test_feed_profile_tells_long_values_apart_without_sending_them(spark):
+    long = "x" * 40
+    rows = [("a", long), ("b", long + "y"), ("a", " " * 50), (None, long), ("", None)]
+    profile = feed_profile(spark.createDataFrame(rows, "code string, description string"))
+    assert {tuple(r) for r in profile.collect()} == {("code", 1, 1, 3), ("description", 1, 1, 3)}
 
 
 def test_reports_compose_with_wide_set_operations(spark, sf001):

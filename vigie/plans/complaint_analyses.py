@@ -275,16 +275,19 @@ def feed_profile(history: DataFrame, spaces: str = UNICODE_SPACES) -> DataFrame:
 
     The table is unpivoted to (column, value) and grouped by both, with a
     map-side combine, so each distinct value crosses the network once per task;
-    a second grouping over those counts gives the profile.
+    a second grouping over those counts gives the profile. Values over 32 bytes
+    are told apart by their SHA-256 (64 characters, so never equal to a short
+    value), which keeps long descriptions out of the shuffle.
     """
     text_cols = [f.name for f in history.schema.fields if f.dataType.simpleString() == "string"]
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in history.columns)
     melted = history.selectExpr(f"stack({len(history.columns)}, {pairs}) AS (column, value)")
-    per_value = melted.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("column").isin(*text_cols) & F.col("value").isNotNull() & (trim_spaces(F.col("value"), spaces) == "")
+    short = F.when(F.octet_length("value") > 32, F.sha2("value", 256)).otherwise(F.col("value"))
+    per_value = melted.groupBy("column", short.alias("value"), blank.alias("blank")).agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
+        F.sum(F.when(F.col("blank"), F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
         F.count("value").alias("distinct_values"),
     )
 

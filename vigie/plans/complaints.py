@@ -21,8 +21,8 @@ from vigie.functions import (
     valid_facility_length,
 )
 from vigie.operators.aggregates import count_distinct
-from vigie.operators.pivot import max_when, max_when_sql
-from vigie.operators.relational import filter_like_any
+from vigie.operators.pivot import max_when_sql
+from vigie.operators.relational import like_any
 from vigie.operators.tokens import explode_pieces
 from vigie.operators.versions import current_rows
 from vigie.schemas import (
@@ -157,32 +157,36 @@ def complaints_audit_report(history: DataFrame) -> DataFrame:
       a NULL year gets totals only. Raw ids of 5-9 characters are kept last.
 
     Sharing tokens between the rows of a number is a window over the same
-    partitions the current-version window made (number, spread), so it needs
-    no join and no further shuffle; the distinct counts also run inside those
-    partitions. Only per-key partial counts and the pivots are shuffled.
+    partitions the current-version window made (number, spread). Each row also
+    gives one NULL token, which stands for the complaint itself, so totals and
+    cells come from one scan and one count. Only per-key partial counts and the
+    pivoted rows are shuffled after that.
     """
     base = report_base(history)
-
-    per_status = count_distinct(base, ["raw", "year_text", "statut"], NUMBER, "n", partitioned_by=[SPREAD])
-    totals = per_status.groupBy("raw", "year_text").agg(
-        *[max_when(F.col("statut") == label, "n").alias(f"{prefix}_NB_RECLA_TOTAL") for label, prefix in STATUS_PREFIXES]
-    )
-
     own = F.when(F.col(NUMBER).isNotNull(), F.filter(split_pipe("reasons"), lambda t: t != ""))
     shared = F.array_distinct(F.flatten(F.collect_list(own).over(Window.partitionBy(NUMBER, SPREAD))))
-    with_shared = base.select(NUMBER, SPREAD, "raw", "year_text", "statut", shared.alias("shared"))
-    tokens = with_shared.select(NUMBER, SPREAD, "raw", "year_text", "statut", F.explode("shared").alias("token"))
-    tokens = filter_like_any(tokens, "token", [pattern for _, pattern in REASON_RULES])
-    per_token = count_distinct(tokens, ["raw", "year_text", "statut", "token"], NUMBER, "n", partitioned_by=[SPREAD])
-    cells = per_token.groupBy("raw", "year_text").agg(*_audit_cells()).select(
-        F.concat(F.col("raw"), F.col("year_text")).alias("identifiant"),
-        *[f"{prefix}_NB_RECLA_MOTIF_{code}" for _, prefix in STATUS_PREFIXES for code in REASON_CODES],
+    coded = F.filter("shared", lambda t: like_any(t, [pattern for _, pattern in REASON_RULES]))
+    itself = F.array(F.lit(None).cast("string"))
+    keys = ["raw", "year_text", "statut"]
+    tokens = base.select(NUMBER, SPREAD, *keys, shared.alias("shared")).select(
+        NUMBER, SPREAD, *keys, F.explode(F.concat(itself, coded)).alias("token")
     )
+    counts = count_distinct(tokens, [*keys, "token"], NUMBER, "n", partitioned_by=[SPREAD])
 
-    joined = totals.withColumn("identifiant", F.concat(F.col("raw"), F.col("year_text"))).join(
-        cells, "identifiant", "left"
-    )
-    return joined.where(valid_facility_length("raw")).select(
+    totals = [
+        max_when_sql(f"statut = '{label}' AND token IS NULL", "n", f"{prefix}_NB_RECLA_TOTAL") for label, prefix in STATUS_PREFIXES
+    ]
+    pivoted = counts.groupBy("raw", "year_text").agg(*totals, *_audit_cells(), F.count("token").alias("n_tokens"))
+    pivoted = pivoted.withColumn("identifiant", F.concat("raw", "year_text"))
+
+    # Two pairs of id and year can read the same when joined; each then gets the cells of both.
+    names = [f"{prefix}_NB_RECLA_MOTIF_{code}" for _, prefix in STATUS_PREFIXES for code in REASON_CODES]
+    cells = F.when(F.col("identifiant").isNotNull() & (F.col("n_tokens") > 0), F.struct(*names))
+    apart = F.when(F.col("identifiant").isNull(), F.struct("raw", "year_text"))
+    alike = F.collect_list(cells).over(Window.partitionBy("identifiant", apart))
+    joined = pivoted.withColumn("alike", alike).where(valid_facility_length("raw")).drop(*names)
+    joined = joined.select("*", F.explode_outer("alike").alias("cells")).select("*", "cells.*")
+    return joined.select(
         F.col("identifiant"),
         pad_facility_id("raw").alias("NDEG_FINESS_RPPS"),
         F.col("year_text").alias("annee_de_reception"),

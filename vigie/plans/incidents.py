@@ -140,11 +140,13 @@ def incident_complaint_links(incidents: DataFrame, complaints: DataFrame) -> Dat
     """Current incident reports by their complaint flag and whether a complaint cites them.
 
     The cited numbers are reduced to distinct values before the join, so the
-    join side grows with distinct incidents, not with complaint rows.
+    join side grows with distinct incidents, not with complaint rows. Incident
+    rows are made distinct where the current-version window left them, which
+    leaves few rows without a number to meet in one task of the join.
     """
-    cur = current_incidents(incidents, ["reclamation"])
+    cur = current_incidents(incidents, ["reclamation"], keep_spread=True)
     cited = cited_incident_numbers(complaints).withColumn("cited", F.lit(True))
-    flagged = cur.select(NUMBER, parse_flag("reclamation").alias("flag"))
+    flagged = cur.select(NUMBER, SPREAD, parse_flag("reclamation").alias("flag")).distinct().drop(SPREAD)
     joined = flagged.join(cited, NUMBER, "left").select(
         "flag", F.coalesce(F.col("cited"), F.lit(False)).alias("cited"), NUMBER
     )
