@@ -5,7 +5,8 @@ the same two words stand in a license template. Each match votes for a
 diagonal: the document position minus the template position. A copied passage
 puts all its votes on one diagonal, and an edited one on a few neighbouring
 diagonals, which are merged. What share of a template's word pairs a cluster
-of diagonals explains is the passage's score.
+of diagonals explains is the passage's score. A pair counts once for each place
+it has in the template, however often the document repeats it.
 
 Only word pairs that match a template leave the scan, so the data shuffled is
 small however long the documents are.
@@ -110,8 +111,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         *row,
         F.when(same, F.struct("template", "label", "exact", "n_pairs")).alias("t"),
         F.when(same, F.col("start") - F.col("at")).alias("diagonal"),
+        # One bit for each place in the template; templates have at most 64 words.
+        F.when(same, F.expr("shiftleft(1L, at)")).alias("places"),
     )
-    diagonals = votes.groupBy(*row, "t", "diagonal").agg(F.count("t").alias("votes"))
+    diagonals = votes.groupBy(*row, "t", "diagonal").agg(F.bit_or("places").alias("places"))
 
     # Diagonals closer than the drift belong to one passage, unless the template must match exactly.
     along = Window.partitionBy("row", "t").orderBy("diagonal")
@@ -119,9 +122,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     passages = (
         diagonals.withColumn("passage", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
         .groupBy(*row, "t", "passage")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
+        .agg(F.bit_or("places").alias("places"), F.min("diagonal").alias("start"))
     )
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("t.n_pairs"))
+    share = F.bit_count("places") / F.col("t.n_pairs")
     base = F.col("t.exact") & (share == 1)
     found = base | (~F.col("t.exact") & (share >= ENOUGH))
     listed = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("t.label")))), ",")
