@@ -19,6 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigie.llm.text import once, parts
+
 
 class Rule(NamedTuple):
     """A kind of secret. Matches whose ``group`` has fewer than ``least`` characters are dropped."""
@@ -147,8 +149,13 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
         .otherwise(done["spans"])
         .alias("spans"),
     )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pieces, none, step, lambda done: done["spans"]))
+    # Spans are gathered part by part: appending each to one long list would copy the list every time.
+    reached = lambda found: F.coalesce(F.get(found, F.size(found) - 1)["at"], F.lit(0))
+    start = lambda found: F.struct(reached(found).alias("at"), F.array().cast(SPANS).alias("spans"))
+    add = lambda found, part: F.concat(found, F.array(F.aggregate(part, start(found), step)))
+    nothing = F.array().cast(f"array<struct<at:int,spans:{SPANS}>>")
+    spans = once(pieces, lambda p: F.flatten(F.transform(F.aggregate(parts(p), nothing, add), lambda f: f["spans"])))
+    return F.when(text.rlike(rule.pattern), spans)
 
 
 def scan_secrets(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
@@ -184,16 +191,30 @@ def listed(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans get one mark."""
-    step = lambda done, s: F.struct(
-        F.when(
-            s["start"] >= done["at"],
-            F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(mark)),
+    """The text with every span replaced by ``mark``; overlapping spans get one mark.
+
+    ``spans`` are ordered by start. They are replaced part by part, each in its
+    own stretch of the text, so the time grows little faster than the text.
+    """
+    reached = lambda done: F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+
+    def replaced(part: Column, base: Column, stretch: Column) -> Column:
+        step = lambda done, s: F.struct(
+            F.greatest(done["at"], s["end"]).alias("at"),
+            F.when(
+                s["start"] >= done["at"],
+                F.concat(done["out"], F.substring(stretch, done["at"] - base + 1, s["start"] - done["at"]), F.lit(mark)),
+            )
+            .otherwise(done["out"])
+            .alias("out"),
         )
-        .otherwise(done["out"])
-        .alias("out"),
-        F.greatest(done["at"], s["end"]).alias("at"),
-    )
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+        return F.aggregate(part, F.struct(base.alias("at"), F.lit("").alias("out")), step)
+
+    def add(done: Column, part: Column) -> Column:
+        base = reached(done)
+        stretch = F.substring(text, base + 1, F.greatest(F.array_max(F.transform(part, lambda s: s["end"])) - base, F.lit(0)))
+        return F.concat(done, F.array(once(stretch, lambda st: replaced(part, base, st))))
+
+    nothing = F.array().cast("array<struct<at:int,out:string>>")
+    join = lambda done: F.concat(F.array_join(F.transform(done, lambda d: d["out"]), ""), F.substring(text, reached(done) + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(parts(spans), nothing, add, join)).otherwise(text)

@@ -14,6 +14,17 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), lambda w: w != "")
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def parts(values: Column, size: int = 512) -> Column:
+    """An array cut into arrays of ``size`` values. ``values`` should be cheap to name again."""
+    heads = F.filter(F.sequence(F.lit(0), F.size(values), F.lit(size)), lambda i: i < F.size(values))
+    return F.transform(heads, lambda i: F.slice(values, i + 1, size))
+
+
 def ordered_spans(columns: list[Column]) -> Column:
     """Concatenate arrays of span structs and sort them by their fields."""
     return F.sort_array(F.concat(*columns))
