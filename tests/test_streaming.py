@@ -5,13 +5,14 @@ from the checkpoint adds nothing."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from vigie.schemas import COMPLAINT_HISTORY
+from vigie.schemas import COMPLAINT_HISTORY, LEDGER_SCHEMA
 from vigie.streaming import jobs as S
 
 
@@ -72,3 +73,27 @@ def test_incremental_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     assert_same_rows(got, [(d1, 3), (d2, 1)])
     ledger = spark.read.parquet(str(base / "ledger")).select("file_type", "extracted_date").collect()
     assert_same_rows(ledger, [("sirec", d1), ("sirec", d2)])
+
+
+@pytest.fixture
+def many_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def committed_partitions(checkpoint) -> int:
+    """State partitions that every micro-batch of a query commits."""
+    return sum(name.isdigit() for name in os.listdir(checkpoint / "state" / "0"))
+
+
+def test_ledger_stream_keeps_its_few_rows_in_one_state_partition(spark, tmp_path, many_shuffle_partitions):
+    day = dt.date(2025, 7, 7)
+    rows = [("sirec", day, dt.datetime(2025, 7, 8)), ("sirec", None, None), ("sivss", day, None)]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), LEDGER_SCHEMA)
+    S.run_ledger_latest(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    got = S.read_result(spark, str(tmp_path / "result")).collect()
+    assert_same_rows(got, [("sirec", day, dt.datetime(2025, 7, 8), 2), ("sivss", day, None, 1)])
+    assert committed_partitions(tmp_path / "checkpoint") == 1

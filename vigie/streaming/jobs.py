@@ -30,6 +30,10 @@ def read_landing_stream(
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State partitions of the distinct counts. Every micro-batch commits each of
+# them, however few rows it changed, so more than the cluster's cores can share
+# only cost time. The first start fixes the number for good.
+STATE_PARTITIONS = 24
 
 
 @contextlib.contextmanager
@@ -39,10 +43,14 @@ def _state_settings(spark: SparkSession, partitions: int | None):
     The state lives in RocksDB on each executor's local disk, with changes
     checkpointed to the query's checkpoint folder, so state larger than memory
     (every complaint number ever seen, for the running distinct counts) does
-    not pressure the JVM heap. ``partitions`` sets the number of state
-    partitions.
+    not pressure the JVM heap. A commit stores the changes of its micro-batch,
+    not the files that hold them. ``partitions`` sets the number of state
+    partitions; None leaves the session's number of shuffle partitions.
     """
-    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+    wanted = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
     if partitions:
         wanted["spark.sql.shuffle.partitions"] = str(partitions)
     before = {key: spark.conf.get(key, None) for key in wanted}
@@ -207,10 +215,10 @@ def run_ledger_latest(
     stream: DataFrame,
     result_path: str,
     checkpoint: str,
-    state_partitions: int | None = None,
+    state_partitions: int | None = 1,
     output: str = "complete",
 ) -> None:
-    """Run :func:`ledger_latest`; one row per file type."""
+    """Run :func:`ledger_latest`; its state, one row per file type, fits one partition."""
     with _state_settings(stream.sparkSession, state_partitions):
         _run(_aggregate_sink(ledger_latest(stream), ["file_type"], result_path, output), checkpoint)
 
@@ -238,7 +246,7 @@ def run_landing_pickup(
     state_partitions: int | None = None,
     output: str = "complete",
 ) -> None:
-    """Run :func:`landing_pickup`; one row per feed target."""
+    """Run :func:`landing_pickup`; its state, one row per feed target, fits one partition."""
     with _state_settings(stream.sparkSession, state_partitions):
         _run(_aggregate_sink(landing_pickup(stream, feeds), ["target"], result_path, output), checkpoint)
 
