@@ -97,3 +97,12 @@ def test_ledger_stream_keeps_its_few_rows_in_one_state_partition(spark, tmp_path
     got = S.read_result(spark, str(tmp_path / "result")).collect()
     assert_same_rows(got, [("sirec", day, dt.datetime(2025, 7, 8), 2), ("sivss", day, None, 1)])
     assert committed_partitions(tmp_path / "checkpoint") == 1
+
+
+def test_facility_counts_commit_a_fixed_number_of_state_partitions(spark, tmp_path, many_shuffle_partitions):
+    rows = load(spark, [("c1", "750000001", "2024-01-02"), ("c2", "750000001", "2024-01-03")], dt.date(2025, 7, 7))
+    rows.write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), COMPLAINT_HISTORY)
+    S.run_facility_counts(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    assert_same_rows(S.read_result(spark, str(tmp_path / "result")).collect(), [("750000001", 2024, 2)])
+    assert committed_partitions(tmp_path / "checkpoint") == 24

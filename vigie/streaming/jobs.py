@@ -137,7 +137,7 @@ def run_facility_counts(
     stream: DataFrame,
     result_path: str,
     checkpoint: str,
-    state_partitions: int | None = None,
+    state_partitions: int | None = STATE_PARTITIONS,
     output: str = "complete",
 ) -> None:
     """Run :func:`facility_counts`; ``output="update"`` upserts only changed groups."""
