@@ -144,7 +144,8 @@ def publish_reports(
 
     def export(name: str) -> tuple[str, str, int]:
         folder = f"{work_path}/export/{name}"
-        write_csv(staged[name], folder, single_file=True)
+        # The task that writes the file reads the compact staged columns, not shuffled rows.
+        write_csv(staged[name].coalesce(1), folder)
         _rename_single_part(spark, folder, f"{out_path.rstrip('/')}/{names[name]}")
         return name, names[name], counts[name]
 
