@@ -93,6 +93,18 @@ def test_a_merge_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch
     assert_same_rows(read_current(spark, table).collect(), [("a", 2), ("b", 2), ("c", 2)])
 
 
+def test_merge_moves_rows_once_and_writes_one_file_per_bucket(spark, tmp_path):
+    table = str(tmp_path / "current")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merge_latest(spark.range(400).selectExpr("id % 200 as k", "id as v"), table, "k", "v", buckets=4)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    current = read_current(spark, table)
+    assert_same_rows(current.select("k", "v").collect(), [(k, k + 200) for k in range(200)])
+    assert len(current.inputFiles()) == 4
+
+
 def test_ledger_latest_prefers_newest_ingestion(spark):
     rows = [
         ("sirec", dt.date(2025, 12, 1), dt.datetime(2025, 12, 2, 6)),

@@ -20,8 +20,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigie.operators.versions import current_rows
-
 BUCKET = "bucket"
 
 
@@ -57,12 +55,16 @@ def merge_latest(batch: DataFrame, table_path: str, key: str, version: str, buck
         return
     stored = [f"{table_path}/{known[b]}" for b in touched if b in known]
     rows = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored)) if stored else incoming
+    # Each bucket is one task from here to its file: rows move once, and a merge
+    # writes one file per bucket however large the table is.
+    rows = rows.withColumn(BUCKET, bucket_of(key, buckets)).repartitionById(buckets, F.col(BUCKET))
+    same_key = Window.partitionBy(BUCKET, key)
     if seen_as:
-        seen = F.flatten(F.collect_set(seen_as).over(Window.partitionBy(key)))
+        seen = F.flatten(F.collect_set(seen_as).over(same_key))
         rows = rows.withColumn(seen_as, F.array_sort(F.array_distinct(seen)))
-    merged = current_rows(rows, key, version, keep_null_keys=False).distinct()
+    latest = rows.withColumn("__latest", F.max(version).over(same_key)).where(F.col(version) == F.col("__latest"))
     folder = f"data/{uuid.uuid4().hex}"
-    merged.withColumn(BUCKET, bucket_of(key, buckets)).write.partitionBy(BUCKET).parquet(f"{table_path}/{folder}")
+    latest.drop("__latest").distinct().write.partitionBy(BUCKET).parquet(f"{table_path}/{folder}")
     names = spark.createDataFrame([(b, last + 1, f"{folder}/{BUCKET}={b}") for b in touched], "bucket int, merge bigint, folder string")
     names.coalesce(1).write.mode("append").json(f"{table_path}/merges")
 
