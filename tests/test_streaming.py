@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
 from vigie.schemas import COMPLAINT_HISTORY, LEDGER_SCHEMA
+from vigie.sources.landing import feed_table
 from vigie.streaming import jobs as S
 
 
@@ -99,6 +100,17 @@ def test_ledger_stream_keeps_its_few_rows_in_one_state_partition(spark, tmp_path
     assert committed_partitions(tmp_path / "checkpoint") == 1
 
 
+def test_landing_stream_keeps_its_few_rows_in_one_state_partition(spark, tmp_path, many_shuffle_partitions):
+    feeds = feed_table(spark, [("/in", "plainte", ".csv", "complaints")])
+    rows = [("/in", "plainte_1.csv", dt.datetime(2025, 7, 8)), ("/in", "plainte_2.csv", dt.datetime(2025, 7, 7)), ("/in", "other.csv", dt.datetime(2025, 7, 9))]
+    listing = spark.createDataFrame(rows, "directory string, file_name string, modified_at timestamp")
+    listing.write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), listing.schema)
+    S.run_landing_pickup(stream, feeds, str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    assert_same_rows(S.read_result(spark, str(tmp_path / "result")).collect(), [("complaints", 2, "plainte_1.csv")])
+    assert committed_partitions(tmp_path / "checkpoint") == 1
+
+
 def test_facility_counts_commit_a_fixed_number_of_state_partitions(spark, tmp_path, many_shuffle_partitions):
     rows = load(spark, [("c1", "750000001", "2024-01-02"), ("c2", "750000001", "2024-01-03")], dt.date(2025, 7, 7))
     rows.write.parquet(str(tmp_path / "landing"))
