@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
-from vigie.schemas import COMPLAINT_HISTORY, LEDGER_SCHEMA
+from vigie.schemas import COMPLAINT_HISTORY, INCIDENT_HISTORY, LEDGER_SCHEMA
 from vigie.sources.landing import feed_table
 from vigie.streaming import jobs as S
 
@@ -118,3 +118,20 @@ def test_facility_counts_commit_a_fixed_number_of_state_partitions(spark, tmp_pa
     S.run_facility_counts(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint"))
     assert_same_rows(S.read_result(spark, str(tmp_path / "result")).collect(), [("750000001", 2024, 2)])
     assert committed_partitions(tmp_path / "checkpoint") == 24
+
+
+def incidents(spark, rows):
+    """Made-up incident reports: number, family, reception, load date."""
+    names = ["numero_sivss", "famille_principale", "date_reception", "date_ingestion"]
+    data = [tuple(dict(zip(names, row)).get(f.name) for f in INCIDENT_HISTORY) for row in rows]
+    return spark.createDataFrame(data, INCIDENT_HISTORY)
+
+
+def test_incident_weeks_commit_a_fixed_number_of_state_partitions(spark, tmp_path, many_shuffle_partitions):
+    day = dt.date(2025, 7, 7)
+    incidents(spark, [("i1", "a", "2025-07-06", day), ("i2", "a", "2025-07-07", day)]).write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), INCIDENT_HISTORY)
+    S.run_incident_weekly(stream, str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    got = S.read_result(spark, str(tmp_path / "result")).collect()
+    assert_same_rows(got, [(dt.date(2025, 6, 30), "a", 1), (day, "a", 1)])
+    assert committed_partitions(tmp_path / "checkpoint") == 24
