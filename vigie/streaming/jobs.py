@@ -271,7 +271,7 @@ def run_incremental_ingest(
     )
 
     def ledger_rows(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(LOAD_DATE).distinct().select(
+        rows = batch.select(LOAD_DATE).distinct().coalesce(1).select(
             F.lit(file_type).alias("file_type"),
             F.col(LOAD_DATE).alias("extracted_date"),
             local_time(dt.datetime.now()).alias("ingestion_timestamp"),
