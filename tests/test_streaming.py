@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows
+from vigie.operators.merge import read_current
 from vigie.schemas import COMPLAINT_HISTORY, INCIDENT_HISTORY, LEDGER_SCHEMA
 from vigie.sources.landing import feed_table
 from vigie.streaming import jobs as S
@@ -135,3 +136,14 @@ def test_incident_weeks_commit_a_fixed_number_of_state_partitions(spark, tmp_pat
     got = S.read_result(spark, str(tmp_path / "result")).collect()
     assert_same_rows(got, [(dt.date(2025, 6, 30), "a", 1), (day, "a", 1)])
     assert committed_partitions(tmp_path / "checkpoint") == 24
+
+
+def test_current_incidents_write_one_file_per_bucket(spark, tmp_path):
+    d1, d2 = dt.date(2025, 7, 7), dt.date(2025, 7, 14)
+    rows = [(f"i{i}", "a", "2025-07-06", day) for i in range(200) for day in (d1, d2)]
+    incidents(spark, rows).write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), INCIDENT_HISTORY)
+    S.run_current_incidents(stream, str(tmp_path / "current"), str(tmp_path / "checkpoint"))
+    current = read_current(spark, str(tmp_path / "current"))
+    assert_same_rows(current.select("numero_sivss", "date_ingestion").collect(), [(f"i{i}", d2) for i in range(200)])
+    assert len(current.inputFiles()) == 16
