@@ -147,3 +147,14 @@ def test_current_incidents_write_one_file_per_bucket(spark, tmp_path):
     current = read_current(spark, str(tmp_path / "current"))
     assert_same_rows(current.select("numero_sivss", "date_ingestion").collect(), [(f"i{i}", d2) for i in range(200)])
     assert len(current.inputFiles()) == 16
+
+
+def test_current_incidents_read_only_the_columns_they_keep(spark, tmp_path):
+    day = dt.date(2025, 7, 7)
+    rows = incidents(spark, [("i1", "1", "2025-07-06", day), ("i2", "2", "2025-07-06", day)])
+    # Made-up files whose family is a number: reading that column as text fails.
+    rows.withColumn("famille_principale", F.col("famille_principale").cast("int")).write.parquet(str(tmp_path / "landing"))
+    stream = S.read_landing_stream(spark, str(tmp_path / "landing"), INCIDENT_HISTORY)
+    S.run_current_incidents(stream, str(tmp_path / "current"), str(tmp_path / "checkpoint"))
+    current = read_current(spark, str(tmp_path / "current")).select(*S.CURRENT_INCIDENT_COLUMNS)
+    assert_same_rows(current.collect(), [(n, None, "2025-07-06", None, day) for n in ("i1", "i2")])

@@ -65,8 +65,9 @@ def merge_latest(batch: DataFrame, table_path: str, key: str, version: str, buck
     latest = rows.withColumn("__latest", F.max(version).over(same_key)).where(F.col(version) == F.col("__latest"))
     folder = f"data/{uuid.uuid4().hex}"
     latest.drop("__latest").distinct().write.partitionBy(BUCKET).parquet(f"{table_path}/{folder}")
-    names = spark.createDataFrame([(b, last + 1, f"{folder}/{BUCKET}={b}") for b in touched], "bucket int, merge bigint, folder string")
-    names.coalesce(1).write.mode("append").json(f"{table_path}/merges")
+    named = F.concat(F.lit(f"{folder}/{BUCKET}="), F.col(BUCKET).cast("string")).alias("folder")
+    names = spark.range(buckets).withColumnRenamed("id", BUCKET).where(F.col(BUCKET).isin(touched))
+    names.select(BUCKET, F.lit(last + 1).alias("merge"), named).coalesce(1).write.mode("append").json(f"{table_path}/merges")
 
 
 def is_merged(spark: SparkSession, table_path: str) -> bool:

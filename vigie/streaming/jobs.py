@@ -195,9 +195,10 @@ def run_current_incidents(stream: DataFrame, table_path: str, checkpoint: str) -
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.select(*CURRENT_INCIDENT_COLUMNS), table_path, "numero_sivss", LOAD_DATE)
+        merge_latest(batch, table_path, "numero_sivss", LOAD_DATE)
 
-    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    # A batch always reads every column of its stream, so the columns are chosen before.
+    _run(stream.select(*CURRENT_INCIDENT_COLUMNS).writeStream.foreachBatch(write), checkpoint)
 
 
 # --- latest ledger date per file type ------------------------------------------
